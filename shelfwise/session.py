@@ -44,6 +44,7 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
     conf = dict(REQUIRED_SQL_CONF)
     conf.update({
         "spark.ui.enabled": "false",
+        "spark.driver.memory": "8g",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
