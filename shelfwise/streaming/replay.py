@@ -1,0 +1,42 @@
+"""Replay a stored responses table through the streaming path.
+
+Backfills and restart drills need the landed history to arrive the way a crawl
+delivers it: in arrival (``seq``) order, a slice at a time. ``land_in_slices``
+writes the table into a landing folder as ``slices`` files of consecutive
+``seq`` ranges, one write per slice so file times follow ``seq``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def seq_bounds(responses: DataFrame, slices: int) -> list[float]:
+    """Interior ``seq`` boundaries that split the rows into ``slices`` parts."""
+    if slices <= 1:
+        return []
+    probs = [i / slices for i in range(1, slices)]
+    row = responses.agg(F.percentile_approx("seq", probs, 10_000).alias("b")).collect()[0]
+    return sorted(set(row["b"] or []))
+
+
+def slice_frames(responses: DataFrame, slices: int) -> list[DataFrame]:
+    """The table cut into consecutive ``seq`` ranges (copies stay in one slice)."""
+    bounds = seq_bounds(responses, slices)
+    edges = [None, *bounds, None]
+    out = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("seq") <= F.lit(hi))
+        out.append(responses.where(cond))
+    return out
+
+
+def land_slices(parts: list[DataFrame], landing: str) -> None:
+    """Append each slice to the landing folder as its own file, in order."""
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landing)
