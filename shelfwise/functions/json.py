@@ -30,17 +30,21 @@ def at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+# JSON kind of each leading word of ``schema_of_variant``; other numeric
+# types (DOUBLE, FLOAT, DECIMAL) fall through to "number".
+_KIND_OF_SCHEMA = {"VOID": "null", "OBJECT": "object", "ARRAY": "array", "STRING": "string",
+                   "BOOLEAN": "boolean", **{t: "integer" for t in INTEGER_TYPES}}
+
+
 def kind(v: Column) -> Column:
-    """JSON kind: absent, null, object, array, string, boolean, integer or number."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit("absent"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.isin(*INTEGER_TYPES), F.lit("integer"))
-            .otherwise(F.lit("number")))
+    """JSON kind: absent, null, object, array, string, boolean, integer or number.
+
+    One ``schema_of_variant`` call and a map lookup, so the expression stays
+    small when it is nested in typed reads.
+    """
+    lookup = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
+    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return F.coalesce(lookup[head], F.when(v.isNotNull(), F.lit("number")), F.lit("absent"))
 
 
 def is_object(v: Column) -> Column:
@@ -58,9 +62,9 @@ def as_array(v: Column) -> Column:
     return F.when(arr.isNotNull(), arr).otherwise(F.array(v))
 
 
-def truthy(v: Column) -> Column:
+def truthy(v: Column, k: Column | None = None) -> Column:
     """JSON truthiness: true, a nonzero number, non-empty text, list or object."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return (F.when(k == "boolean", F.try_variant_get(v, "$", "boolean"))
             .when(k.isin("integer", "number"), F.try_variant_get(v, "$", "double") != 0)
             .when(k == "string", F.length(F.try_variant_get(v, "$", "string")) > 0)
@@ -74,9 +78,9 @@ def _checked(ok: Column, value: Column) -> Column:
                     F.when(F.coalesce(ok, F.lit(False)), value).alias("value"))
 
 
-def read_long(v: Column) -> Column:
+def read_long(v: Column, k: Column | None = None) -> Column:
     """Lenient integer: integers, integral numbers and integral text."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     text = F.try_variant_get(v, "$", "string")
     dbl = F.try_variant_get(v, "$", "double")
     ok = (F.when(k == "integer", F.lit(True))
@@ -91,19 +95,21 @@ def read_long(v: Column) -> Column:
     return _checked(ok & value.isNotNull(), value)
 
 
-def read_strict_long(v: Column) -> Column:
+def read_strict_long(v: Column, k: Column | None = None) -> Column:
     """Integer only when the JSON value is an integer."""
-    return _checked(kind(v) == "integer", F.try_variant_get(v, "$", "bigint"))
+    k = kind(v) if k is None else k
+    return _checked(k == "integer", F.try_variant_get(v, "$", "bigint"))
 
 
-def read_string(v: Column) -> Column:
+def read_string(v: Column, k: Column | None = None) -> Column:
     """Text only when the JSON value is a string."""
-    return _checked(kind(v) == "string", F.try_variant_get(v, "$", "string"))
+    k = kind(v) if k is None else k
+    return _checked(k == "string", F.try_variant_get(v, "$", "string"))
 
 
-def read_boolean(v: Column) -> Column:
+def read_boolean(v: Column, k: Column | None = None) -> Column:
     """Boolean from true / false, or from the integers 0 and 1."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     num = F.try_variant_get(v, "$", "double")
     ok = (F.when(k == "boolean", F.lit(True))
           .when(k == "integer", num.isin(0.0, 1.0))
@@ -113,9 +119,9 @@ def read_boolean(v: Column) -> Column:
     return _checked(ok, value)
 
 
-def read_double(v: Column) -> Column:
+def read_double(v: Column, k: Column | None = None) -> Column:
     """Number from a JSON number or numeric text."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     text = F.try_variant_get(v, "$", "string")
     ok = (F.when(k.isin("integer", "number"), F.lit(True))
           .when(k == "string", text.rlike(NUMERIC_TEXT))

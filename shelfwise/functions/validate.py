@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json as J
@@ -35,61 +35,63 @@ class Field:
         return self.key or self.name
 
 
-def read_value(v: Column, field: Field) -> Column:
-    """Validate one JSON value against a field: struct(ok, value)."""
+def read_value(v: Column, field: Field, k: Column | None = None) -> Column:
+    """Validate one JSON value against a field: struct(ok, value).
+
+    ``k`` is the value's JSON kind when already computed (see :func:`json.kind`).
+    """
     sql_type = SQL_TYPES[field.type]
     reader = J.read_strict_long if (field.type == "long" and field.strict) else J.READERS[field.type]
-    typed = reader(v)
+    k = J.kind(v) if k is None else k
+    typed = reader(v, k)
     absent_ok = F.lit(field.default is not _MISSING)
     default = (F.lit(None) if field.default is _MISSING or field.default is None
                else F.lit(field.default)).cast(sql_type)
-    ok = (F.when(v.isNull(), absent_ok)
-          .when(F.is_variant_null(v), F.lit(field.nullable))
+    ok = (F.when(k == "absent", absent_ok)
+          .when(k == "null", F.lit(field.nullable))
           .otherwise(typed["ok"]))
-    value = (F.when(v.isNull(), default)
-             .when(F.is_variant_null(v), F.lit(None).cast(sql_type))
+    value = (F.when(k == "absent", default)
+             .when(k == "null", F.lit(None).cast(sql_type))
              .otherwise(typed["value"]))
     return F.struct(ok.alias("ok"), value.alias("value"))
 
 
-def validate_record(obj: Column, fields: list[Field]) -> Column:
-    """Validate a JSON object: struct(ok, reason, <field values>)."""
-    checks = [(f, read_value(F.try_variant_get(obj, f"$.{f.json_key}", "variant"), f))
-              for f in fields]
-    is_obj = J.is_object(obj)
-    all_ok = is_obj
-    for _, c in checks:
-        all_ok = all_ok & c["ok"]
-    reason = F.when(~is_obj, F.lit("not an object")).otherwise(
-        F.concat_ws(",", *[F.when(~c["ok"], F.lit(f"bad {f.name}")) for f, c in checks]))
-    return F.struct(all_ok.alias("ok"), reason.alias("reason"),
-                    *[c["value"].alias(f.name) for f, c in checks])
-
-
-def check_elements(arr: Column, fields: list[Field]) -> Column:
-    """Validate every object of a list: an array of struct(ok, reason, <fields>)."""
-    return F.transform(arr, lambda e: validate_record(e, fields))
-
-
-def check_scalars(arr: Column, field: Field) -> Column:
-    """Validate every scalar of a list: an array of struct(ok, reason, value)."""
-    def one(e):
-        checked = read_value(F.coalesce(e, F.parse_json(F.lit("null"))), field)
-        return F.struct(checked["ok"].alias("ok"),
-                        F.when(~checked["ok"], F.lit(f"bad {field.name}")).alias("reason"),
-                        checked["value"].alias("value"))
-    return F.transform(arr, one)
-
+def validate_frame(df: DataFrame, source: str, fields: list[Field], prefix: str,
+                   scalar: bool = False) -> DataFrame:
+    """Validate the JSON value in column ``source`` of every row.
 
-def list_outcome(checked: Column, present: Column, scalar: bool) -> Column:
-    """struct(present, ok, reason, items) from a checked list column.
+    With ``scalar=False`` the value must be an object and each field is read
+    from its key; with ``scalar=True`` the value itself is the one field (a SQL
+    null counts as a JSON null). Adds ``<prefix>ok``, ``<prefix>reason`` (null
+    when ok) and ``<prefix><field>`` per field.
 
-    ``checked`` should be a stored column (not an expression) so the per-element
-    validation runs once.
+    The work is split into narrow projections (raw values, their kinds, typed
+    reads, totals) that refer to earlier results by column, so every JSON value
+    is inspected once per row and the expressions stay small.
     """
-    ok = F.forall(checked, lambda x: x["ok"])
-    reason = F.array_join(F.transform(F.filter(checked, lambda x: ~x["ok"]),
-                                      lambda x: x["reason"]), ";")
-    items = F.transform(checked, lambda x: x["value"]) if scalar else checked
-    return F.struct(present.alias("present"), F.coalesce(ok, F.lit(True)).alias("ok"),
-                    reason.alias("reason"), F.when(present, items).alias("items"))
+    tmp = f"_{prefix}"
+    if scalar:
+        null = F.parse_json(F.lit("null"))
+        raws = {f"{tmp}raw_{fields[0].name}": F.coalesce(F.col(source), null)}
+    else:
+        raws = {f"{tmp}raw_{f.name}": F.try_variant_get(F.col(source), f"$.{f.json_key}", "variant")
+                for f in fields}
+        raws[f"{tmp}obj"] = J.is_object(F.col(source))
+    out = df.withColumns(raws)
+    out = out.withColumns({f"{tmp}k_{f.name}": J.kind(F.col(f"{tmp}raw_{f.name}"))
+                           for f in fields})
+    out = out.withColumns({f"{tmp}c_{f.name}": read_value(F.col(f"{tmp}raw_{f.name}"), f,
+                                                         F.col(f"{tmp}k_{f.name}"))
+                           for f in fields})
+    all_ok = F.lit(True) if scalar else F.col(f"{tmp}obj")
+    for f in fields:
+        all_ok = all_ok & F.col(f"{tmp}c_{f.name}.ok")
+    bad = F.concat_ws(",", *[F.when(~F.col(f"{tmp}c_{f.name}.ok"), F.lit(f"bad {f.name}"))
+                             for f in fields])
+    if not scalar:
+        bad = F.when(~F.col(f"{tmp}obj"), F.lit("not an object")).otherwise(bad)
+    out = out.withColumns({
+        f"{prefix}ok": all_ok,
+        f"{prefix}reason": F.when(~all_ok, bad),
+        **{f"{prefix}{f.name}": F.col(f"{tmp}c_{f.name}.value") for f in fields}})
+    return out.drop(*[c for c in out.columns if c.startswith(tmp)])

@@ -14,12 +14,11 @@ with a large share of the responses does not become one oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json as J
-from shelfwise.functions.validate import (Field, check_elements, check_scalars,
-                                          list_outcome, validate_record)
+from shelfwise.functions.validate import Field, validate_frame
 from shelfwise.operators.html import extract_elements
 
 # ---------------------------------------------------------------- record specs
@@ -117,74 +116,73 @@ def details_payloads(responses: DataFrame) -> DataFrame:
 
 
 def first_details(responses: DataFrame) -> DataFrame:
-    """Per requested app, the typed content of its first valid details payload.
+    """Per requested app, its first valid details payload (by ``seq``).
 
-    Runs in three projections (raw values, per-element checks, outcomes) so that
-    each JSON value is read and validated once; the first payload per app is
-    then picked with a map-side-combining ``min_by``.
+    Columns: ``requested_id, seq, fetched_at, data`` (the payload as VARIANT)
+    and ``is_game`` (``type`` is exactly the JSON string ``game``). The first
+    payload is picked with ``min_by``, which combines map-side, so an app with
+    many responses is reduced within each task before the shuffle and only one
+    payload per app and task crosses it.
     """
     env = details_envelopes(responses).where("valid")
-    data = F.col("data")
-    raw = env.select(
-        F.col("app_id").alias("requested_id"), "seq", "fetched_at", "data",
-        J.at(data, "$.type").alias("type_raw"),
-        *[J.at(data, f"$.{key}").alias(f"{t}_raw") for t, key, _, _ in CHILD_LISTS])
-    checked_cols = []
-    for table, _, spec, falsy in CHILD_LISTS:
-        r = F.col(f"{table}_raw")
-        present = J.truthy(r) if falsy else _present(r)
-        arr = J.as_array(r)
-        checks = check_scalars(arr, spec) if isinstance(spec, Field) else check_elements(arr, spec)
-        checked_cols += [present.alias(f"{table}_present"),
-                         F.when(present, checks).alias(f"{table}_checked")]
-    type_raw = F.col("type_raw")
-    checked = raw.select(
-        "requested_id", "seq", "fetched_at",
-        validate_record(data, DETAILS_FIELDS).alias("details"),
-        F.coalesce((J.kind(type_raw) == "string") & (J.text_of(type_raw) == "game"),
-                   F.lit(False)).alias("is_game"),
-        *checked_cols)
-    outcomes = checked.select(
-        "requested_id", "seq", "fetched_at", "details", "is_game",
-        *[list_outcome(F.col(f"{t}_checked"), F.col(f"{t}_present"), isinstance(spec, Field))
-          .alias(t) for t, _, spec, _ in CHILD_LISTS])
-    value = F.struct(*[F.col(c) for c in outcomes.columns if c != "requested_id"])
-    return (outcomes.groupBy("requested_id").agg(F.min_by(value, F.col("seq")).alias("p"))
-            .select("requested_id", "p.*"))
+    value = F.struct("seq", "fetched_at", "data")
+    first = (env.groupBy(F.col("app_id").alias("requested_id"))
+             .agg(F.min_by(value, F.col("seq")).alias("p"))
+             .select("requested_id", "p.seq", "p.fetched_at", "p.data"))
+    type_raw = J.at(F.col("data"), "$.type")
+    return first.withColumn("is_game", F.coalesce(
+        F.try_variant_get(F.col("data"), "$.type", "string") == "game", F.lit(False))
+        & (J.kind(type_raw) == "string"))
+
+
+def details_record(first: DataFrame) -> DataFrame:
+    """First payloads with the details record validated (``d_ok``, ``d_<field>``)."""
+    return validate_frame(first, "data", DETAILS_FIELDS, "d_")
 
 
 def details_table(first: DataFrame) -> DataFrame:
     """Details rows of payloads that pass validation; keyed by the payload's own id."""
-    d = F.col("details")
-    return first.where(d["ok"]).select(
-        *[d[f.name].alias(f.name) for f in DETAILS_FIELDS],
+    return details_record(first).where("d_ok").select(
+        *[F.col(f"d_{f.name}").alias(f.name) for f in DETAILS_FIELDS],
         F.col("fetched_at").alias("collection_date"))
 
 
-def _exploded(first: DataFrame, table: str) -> DataFrame:
-    c = F.col(table)
-    return (first.where(c["present"] & c["ok"])
-            .select(F.col("requested_id").alias("app_id"), "fetched_at",
-                    F.posexplode(c["items"]).alias("pos", "item")))
+def child_elements(first: DataFrame, table: str) -> DataFrame:
+    """The checked list elements of one child table of the first payloads.
+
+    One row per element: ``requested_id, seq, fetched_at, pos``, the element's
+    ``x_ok`` / ``x_reason`` / typed fields, and ``all_ok``, which is false for
+    every element of a payload with any invalid element. The window runs on the
+    payloads' existing partitioning by ``requested_id``, so it adds no shuffle.
+    """
+    _, key, spec, falsy = next(c for c in CHILD_LISTS if c[0] == table)
+    scalar = isinstance(spec, Field)
+    raw = first.select("requested_id", "seq", "fetched_at",
+                       J.at(F.col("data"), f"$.{key}").alias("raw"))
+    raw = raw.withColumn("k", J.kind(F.col("raw")))
+    present = (J.truthy(F.col("raw"), F.col("k")) if falsy
+               else ~F.col("k").isin("absent", "null"))
+    rows = raw.where(present).select(
+        "requested_id", "seq", "fetched_at",
+        F.posexplode(J.as_array(F.col("raw"))).alias("pos", "e"))
+    checked = validate_frame(rows, "e", [spec] if scalar else spec, "x_", scalar=scalar)
+    whole = Window.partitionBy("requested_id")
+    return checked.withColumn("all_ok", F.min(F.col("x_ok")).over(whole)).drop("e")
 
 
 def child_table(first: DataFrame, table: str) -> DataFrame:
-    """Rows of one child table (prices, developers, ...) from first payloads."""
-    rows = _exploded(first, table)
-    ts = F.col("fetched_at").alias("collection_date")
-    if table == "prices":
-        cols = [F.col("item")[f.name].alias(f.name) for f in PRICE_FIELDS]
-    elif table in ("developers", "publishers"):
-        cols = [F.col("item").alias(table)]
-    elif table == "dlc":
-        cols = [F.col("item").alias("dlc")]
-    elif table == "categories":
-        cols = [F.col("item")[f.name].alias(f.name) for f in CATEGORY_FIELDS]
-    elif table == "genres":
-        cols = [F.col("item")[f.name].alias(f.name) for f in GENRE_FIELDS]
-    else:
-        raise ValueError(table)
-    return rows.select("app_id", *cols, ts)
+    """Rows of one child table (prices, developers, ...) from first payloads.
+
+    Keyed by the requested id; one invalid element drops all of that app's rows
+    of this table only.
+    """
+    _, _, spec, _ = next(c for c in CHILD_LISTS if c[0] == table)
+    names = [spec.name] if isinstance(spec, Field) else [f.name for f in spec]
+    out_names = {"name": table}
+    rows = child_elements(first, table).where("all_ok")
+    return rows.select(F.col("requested_id").alias("app_id"),
+                       *[F.col(f"x_{n}").alias(out_names.get(n, n)) for n in names],
+                       F.col("fetched_at").alias("collection_date"))
 
 
 def game_apps(first: DataFrame) -> DataFrame:
@@ -194,14 +192,15 @@ def game_apps(first: DataFrame) -> DataFrame:
 
 def details_validation_rejects(first: DataFrame) -> DataFrame:
     """One reject per first payload and table whose validation failed."""
-    parts = [first.where(~F.col("details")["ok"]).select(
+    parts = [details_record(first).where(~F.col("d_ok")).select(
         F.lit("details").alias("table_name"), "requested_id", "seq", "fetched_at",
-        F.col("details")["reason"].alias("reason"))]
+        F.col("d_reason").alias("reason"))]
     for table in CHILD_TABLES:
-        c = F.col(table)
-        parts.append(first.where(c["present"] & ~c["ok"]).select(
-            F.lit(table).alias("table_name"), "requested_id", "seq", "fetched_at",
-            c["reason"].alias("reason")))
+        bad = child_elements(first, table).where(~F.col("x_ok"))
+        parts.append(bad.groupBy("requested_id").agg(
+            F.min_by(F.struct("seq", "fetched_at", "x_reason"), F.col("pos")).alias("b"))
+            .select(F.lit(table).alias("table_name"), "requested_id", "b.seq", "b.fetched_at",
+                    F.concat(F.lit("element "), F.col("b.x_reason")).alias("reason")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -229,7 +229,7 @@ def pending_apps(spark: SparkSession, root: str, table: str = "details") -> Data
     """Registry ids not yet present in an output table (empty if it is missing)."""
     from shelfwise.sources.tables import read_optional, table_path
     t = catalogue(spark, root, "apps")
-    done = read_optional(spark, table_path(root, table), schemas.TABLES[table])
+    done = read_optional(spark, table_path(root, table, spark), schemas.TABLES[table])
     return pending(t["apps"], done)
 
 

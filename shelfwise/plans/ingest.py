@@ -280,7 +280,7 @@ def registry_cache(spark: SparkSession, root: str, stored: str | None = None) ->
     """
     from shelfwise.sources.tables import table_path
     configure(spark)
-    path = stored or table_path(root, "apps")
+    path = stored or table_path(root, "apps", spark)
     if exists(spark, path):
         try:
             df = spark.read.schema(schemas.APPS).parquet(path)

@@ -46,12 +46,21 @@ CSV_WRITE_OPTIONS = {
 KEY_ALIASES = ("steam_appid", "appid")
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a stored table: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(single) or "://" in root:
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of a stored table: ``<root>/<name>.parquet`` or ``<root>/<name>``.
+
+    The ``.parquet`` spelling wins when it exists. With a session the check goes
+    through the Hadoop file system, so it also works for URIs such as
+    ``file:/...`` or object stores; without one only local paths are checked.
+    """
+    single = f"{root.rstrip('/')}/{name}.parquet"
+    plain = f"{root.rstrip('/')}/{name}"
+    if spark is not None:
+        return single if _exists(spark, single) or not _exists(spark, plain) else plain
+    local = single[len("file:"):] if single.startswith("file:") else single
+    if os.path.exists(local) or "://" in root:
         return single
-    return os.path.join(root, name)
+    return plain
 
 
 def read_table(spark: SparkSession, root: str, name: str,
@@ -59,7 +68,7 @@ def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Scan a stored Parquet table with its declared schema, keeping ``columns``."""
     schema = schema or schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name, spark))
     if columns is not None:
         df = df.select(*columns)
     return df
