@@ -85,8 +85,12 @@ def revenue_estimates_deduped(reviews: DataFrame, details: DataFrame, prices: Da
 
 
 def one_estimate_per_app(revenue: DataFrame) -> DataFrame:
-    """Per app the revenue row with the largest revenue (nulls last), then price."""
-    return pick_per_key(revenue, "app_id", [F.col("revenue"), F.col("initial_price")],
+    """Per app the revenue row with the largest revenue (nulls last), then price.
+
+    Rows still tied (no price, so no revenue) keep the most units.
+    """
+    return pick_per_key(revenue, "app_id",
+                        [F.col("revenue"), F.col("initial_price"), F.col("units_sold")],
                         ["units_sold", "revenue"], last=True)
 
 

@@ -17,6 +17,9 @@ from shelfwise import schemas
 
 # Options that make CSV lossless for free text: quoted newlines, doubled quotes,
 # leading and trailing white space, and null distinct from the empty string.
+# Null is written as the conventional \N marker, because Spark's reader cannot
+# tell an unquoted empty field from a quoted one.
+NULL_MARKER = "\\N"
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -24,8 +27,8 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
 }
@@ -37,7 +40,7 @@ CSV_WRITE_OPTIONS = {
     "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
