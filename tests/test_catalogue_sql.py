@@ -62,3 +62,11 @@ def test_response_daily_health_matches_sql(spark, folder):
     from shelfwise.plans import responses_sql as RQ
     df = R.response_daily_health(spark, folder)
     assert_same_rows(df, duck(folder), RQ.RESPONSE_DAILY_HEALTH)
+
+
+@pytest.mark.parametrize("name", ["player_polls", "review_summaries"])
+def test_response_parsers_match_sql(spark, folder, name):
+    from shelfwise.plans import responses as R
+    from shelfwise.plans import responses_sql as RQ
+    df = getattr(R, name)(spark, folder)
+    assert_same_rows(df, duck(folder), getattr(RQ, name.upper()))
