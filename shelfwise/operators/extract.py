@@ -64,10 +64,24 @@ def ok_status() -> Column:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Count each landed response once (copies share ``seq``)."""
+    """Count each landed response once (copies share ``seq``).
+
+    This shuffles whole rows, bodies included; jobs that extract from bodies
+    use :func:`once_per_seq` on their narrow output instead.
+    """
     return responses.dropDuplicates(["seq"])
 
 
+def once_per_seq(rows: DataFrame, *keys: str) -> DataFrame:
+    """Drop copies of extracted rows of a response landed twice.
+
+    Copies share ``seq`` and are identical, so deduplicating the small
+    extracted rows (by ``seq`` and any position ``keys``) equals deduplicating
+    the responses first, without shuffling the bodies.
+    """
+    return rows.dropDuplicates(["seq", *keys])
+
+
 def of_endpoint(responses: DataFrame, *endpoints: str) -> DataFrame:
     return responses.where(F.col("endpoint").isin(*endpoints))
 
@@ -105,10 +119,11 @@ def details_envelopes(responses: DataFrame) -> DataFrame:
 
 def details_payloads(responses: DataFrame) -> DataFrame:
     """Every usable details response, with its payload id and first-per-app flag."""
-    env = details_envelopes(distinct_responses(responses)).where("valid")
-    rows = env.select(F.col("app_id").alias("requested_id"),
-                      J.read_long(J.at(F.col("data"), "$.steam_appid"))["value"].alias("payload_id"),
-                      "seq", "fetched_at")
+    env = details_envelopes(responses).where("valid")
+    rows = once_per_seq(env.select(
+        F.col("app_id").alias("requested_id"),
+        J.read_long(J.at(F.col("data"), "$.steam_appid"))["value"].alias("payload_id"),
+        "seq", "fetched_at"))
     firsts = rows.groupBy("requested_id").agg(F.min("seq").alias("_first"))
     return (rows.join(firsts, "requested_id")
             .select("requested_id", "payload_id", "seq", "fetched_at",
@@ -125,10 +140,10 @@ def first_details(responses: DataFrame) -> DataFrame:
     payload per app and task crosses it.
     """
     env = details_envelopes(responses).where("valid")
-    value = F.struct("seq", "fetched_at", "data")
+    value = F.struct("seq", "fetched_at", "status", "data")
     first = (env.groupBy(F.col("app_id").alias("requested_id"))
              .agg(F.min_by(value, F.col("seq")).alias("p"))
-             .select("requested_id", "p.seq", "p.fetched_at", "p.data"))
+             .select("requested_id", "p.seq", "p.fetched_at", "p.status", "p.data"))
     type_raw = J.at(F.col("data"), "$.type")
     return first.withColumn("is_game", F.coalesce(
         F.try_variant_get(F.col("data"), "$.type", "string") == "game", F.lit(False))
@@ -157,13 +172,13 @@ def child_elements(first: DataFrame, table: str) -> DataFrame:
     """
     _, key, spec, falsy = next(c for c in CHILD_LISTS if c[0] == table)
     scalar = isinstance(spec, Field)
-    raw = first.select("requested_id", "seq", "fetched_at",
+    raw = first.select("requested_id", "seq", "fetched_at", "status",
                        J.at(F.col("data"), f"$.{key}").alias("raw"))
     raw = raw.withColumn("k", J.kind(F.col("raw")))
     present = (J.truthy(F.col("raw"), F.col("k")) if falsy
                else ~F.col("k").isin("absent", "null"))
     rows = raw.where(present).select(
-        "requested_id", "seq", "fetched_at",
+        "requested_id", "seq", "fetched_at", "status",
         F.posexplode(J.as_array(F.col("raw"))).alias("pos", "e"))
     checked = validate_frame(rows, "e", [spec] if scalar else spec, "x_", scalar=scalar)
     whole = Window.partitionBy("requested_id")
@@ -191,21 +206,21 @@ def game_apps(first: DataFrame) -> DataFrame:
 
 
 def details_validation_rejects(first: DataFrame) -> DataFrame:
-    """One reject per first payload and table whose validation failed."""
+    """One reject per first payload and table whose validation failed (with status)."""
     parts = [details_record(first).where(~F.col("d_ok")).select(
-        F.lit("details").alias("table_name"), "requested_id", "seq", "fetched_at",
+        F.lit("details").alias("table_name"), "requested_id", "seq", "fetched_at", "status",
         F.col("d_reason").alias("reason"))]
     for table in CHILD_TABLES:
         bad = child_elements(first, table).where(~F.col("x_ok"))
         parts.append(bad.groupBy("requested_id").agg(
-            F.min_by(F.struct("seq", "fetched_at", "x_reason"), F.col("pos")).alias("b"))
+            F.min_by(F.struct("seq", "fetched_at", "status", "x_reason"), F.col("pos")).alias("b"))
             .select(F.lit(table).alias("table_name"), "requested_id", "b.seq", "b.fetched_at",
-                    F.concat(F.lit("element "), F.col("b.x_reason")).alias("reason")))
+                    "b.status", F.concat(F.lit("element "), F.col("b.x_reason")).alias("reason")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.lit("details").alias("endpoint"),
-                      F.col("requested_id").alias("app_id"), "seq", "fetched_at",
+                      F.col("requested_id").alias("app_id"), "seq", "fetched_at", "status",
                       F.lit("validate").alias("stage"), "table_name", "reason")
 
 
@@ -232,8 +247,8 @@ def _successful_reviews(responses: DataFrame) -> DataFrame:
 
 def review_summaries(responses: DataFrame) -> DataFrame:
     """A summary row per successful reviews response (no game filter)."""
-    r = _successful_reviews(distinct_responses(responses))
-    return r.select("seq", "app_id", "fetched_at", *_review_columns(F.col("v")))
+    r = _successful_reviews(responses)
+    return once_per_seq(r.select("seq", "app_id", "fetched_at", *_review_columns(F.col("v"))))
 
 
 def first_reviews(responses: DataFrame) -> DataFrame:
@@ -264,20 +279,20 @@ def _player_rows(responses: DataFrame) -> DataFrame:
         .otherwise(read["ok"])
     value = F.when(count.isNull(), F.lit(0).cast("bigint")).otherwise(read["value"])
     return (of_endpoint(responses, "players").where(ok_status() & J.is_object(resp))
-            .select("seq", "app_id", "fetched_at", value.alias("player_count"),
+            .select("seq", "app_id", "fetched_at", "status", value.alias("player_count"),
                     ok.alias("count_ok")))
 
 
 def player_polls(responses: DataFrame) -> DataFrame:
     """Every usable players response as a count (absent 0, explicit null kept)."""
-    return _player_rows(distinct_responses(responses)).select(
-        "seq", "app_id", "fetched_at", "player_count")
+    return once_per_seq(_player_rows(responses).select(
+        "seq", "app_id", "fetched_at", "player_count"))
 
 
 def first_players(responses: DataFrame) -> DataFrame:
     """Per app, its first players response holding a response object."""
     rows = _player_rows(responses)
-    value = F.struct("seq", "fetched_at", "player_count", "count_ok")
+    value = F.struct("seq", "fetched_at", "status", "player_count", "count_ok")
     return rows.groupBy("app_id").agg(F.min_by(value, F.col("seq")).alias("p")).select(
         "app_id", "p.*")
 
@@ -289,7 +304,7 @@ def players_table(first: DataFrame) -> DataFrame:
 
 def player_validation_rejects(first: DataFrame) -> DataFrame:
     return first.where(~F.col("count_ok")).select(
-        F.lit("players").alias("endpoint"), "app_id", "seq", "fetched_at",
+        F.lit("players").alias("endpoint"), "app_id", "seq", "fetched_at", "status",
         F.lit("validate").alias("stage"), F.lit("players").alias("table_name"),
         F.lit("bad player_count").alias("reason"))
 
@@ -313,9 +328,9 @@ def poll_summary(polls: DataFrame) -> DataFrame:
 def html_elements(responses: DataFrame, endpoint: str = "tags", element: str = "div",
                   css_class: str = "app_tag") -> DataFrame:
     """Text of every ``element`` with class token ``css_class`` of usable pages."""
-    pages = of_endpoint(distinct_responses(responses), endpoint).where(
-        ok_status() & F.col("body").isNotNull())
-    return extract_elements(pages, element, css_class).select("seq", "app_id", "pos", "text")
+    pages = of_endpoint(responses, endpoint).where(ok_status() & F.col("body").isNotNull())
+    found = extract_elements(pages, element, css_class).select("seq", "app_id", "pos", "text")
+    return once_per_seq(found, "pos")
 
 
 def first_pages(responses: DataFrame, endpoint: str = "tags") -> DataFrame:
@@ -328,8 +343,8 @@ def tags_table(responses: DataFrame, firsts: DataFrame | None = None) -> DataFra
     """One row per ``<a class="app_tag">`` of each app's first usable tags page."""
     firsts = firsts if firsts is not None else first_pages(responses)
     pages = of_endpoint(responses, "tags").where(ok_status() & F.col("body").isNotNull())
-    pages = pages.join(firsts, ["app_id", "seq"], "left_semi").dropDuplicates(["seq"])
-    found = extract_elements(pages, "a", "app_tag")
+    pages = pages.join(firsts, ["app_id", "seq"], "left_semi")
+    found = once_per_seq(extract_elements(pages, "a", "app_tag"), "pos")
     return found.select("app_id", F.col("text").alias("tag_name"),
                         F.col("fetched_at").alias("collection_date"), "seq", "pos")
 
@@ -430,9 +445,9 @@ def achievements_table(schemas: DataFrame, rates: DataFrame) -> DataFrame:
 
 def registry_rows(responses: DataFrame) -> DataFrame:
     """Every listing of every registry page: ``(app_id, name, markers, seq, pos)``."""
-    pages = _json_rows(distinct_responses(responses), "registry")
+    pages = _json_rows(responses, "registry")
     apps = F.try_variant_get(F.col("v"), "$.response.apps", "array<variant>")
-    rows = pages.select("seq", F.posexplode(apps).alias("pos", "e"))
+    rows = once_per_seq(pages.select("seq", F.posexplode(apps).alias("pos", "e")), "pos")
     e = F.col("e")
     appid = J.read_long(J.at(e, "$.appid"))
     name = J.at(e, "$.name")
@@ -467,7 +482,7 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     an unsuccessful reviews answer, a players answer without a ``response``
     object, a rates answer without its list, or a page with no body.
     """
-    r = distinct_responses(responses)
+    r = responses
     v = J.parse(F.col("body"))
     fetch = r.where(F.col("status").isNull() | (F.col("status") >= 400)).select(
         "endpoint", "app_id", "seq", "fetched_at", "status",
@@ -497,6 +512,6 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     pages = of_endpoint(ok, "tags").where(F.col("body").isNull()).select(
         "endpoint", "app_id", "seq", "fetched_at", "status",
         F.lit("parse").alias("stage"), F.lit("empty page").alias("reason"))
-    out = fetch.unionByName(env).unionByName(parsed).unionByName(pages)
+    out = once_per_seq(fetch.unionByName(env).unionByName(parsed).unionByName(pages))
     return out.select("endpoint", "app_id", "seq", "fetched_at", "status", "stage",
                       F.lit(None).cast("string").alias("table_name"), "reason")

@@ -131,7 +131,7 @@ def run_details(responses: DataFrame, wh: Warehouse, batch: str) -> DataFrame:
         wh.write_batch("details", X.details_table(first), batch)
         for table in X.CHILD_TABLES:
             wh.write_batch(table, X.child_table(first, table), batch)
-        rejects = X.details_validation_rejects(first)
+        rejects = X.details_validation_rejects(first).drop("status")
         wh.write_batch("_rejects_details", rejects, batch)
         wh.write_batch("_handled_details", first.select(
             F.col("requested_id").alias("app_id"), "seq", "is_game"), batch)
@@ -157,7 +157,8 @@ def run_players(responses: DataFrame, wh: Warehouse, batch: str) -> None:
     first = X.first_players(_new_responses(responses, wh, "players", batch)).persist()
     try:
         wh.write_batch("players", X.players_table(first), batch)
-        wh.write_batch("_rejects_players", X.player_validation_rejects(first), batch)
+        wh.write_batch("_rejects_players", X.player_validation_rejects(first).drop("status"),
+                       batch)
         wh.write_batch("_handled_players", first.select(
             "app_id", "seq", F.lit(None).cast("boolean").alias("is_game")), batch)
     finally:

@@ -74,7 +74,7 @@ def player_poll_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def achievement_rates(spark: SparkSession, root: str) -> DataFrame:
     """Global unlock rates per app and achievement from each app's first rates answer."""
-    return X.rate_table(X.first_rates(X.distinct_responses(_responses(spark, root))))
+    return X.rate_table(X.first_rates(_responses(spark, root)))
 
 
 def html_elements(spark: SparkSession, root: str, endpoint: str = "tags",
@@ -96,12 +96,10 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 def all_rejects(responses: DataFrame) -> DataFrame:
     """Fetch, parse and validation failures (with status) of a set of responses."""
     base = X.response_rejects(responses)
-    distinct = X.distinct_responses(responses)
-    status = distinct.select("seq", "status")
-    first = X.first_details(distinct)
+    first = X.first_details(responses)
     validate = X.details_validation_rejects(first).unionByName(
-        X.player_validation_rejects(X.first_players(distinct)))
-    validate = validate.join(status, "seq").select(*base.columns)
+        X.player_validation_rejects(X.first_players(responses)))
+    validate = validate.select(*base.columns)
     return base.unionByName(validate)
 
 
@@ -114,7 +112,8 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def response_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per endpoint and UTC day: responses, successes, failures, no answers, apps."""
-    r = X.distinct_responses(_responses(spark, root))
+    r = _responses(spark, root).select("seq", "endpoint", "fetched_at", "status", "app_id")
+    r = r.dropDuplicates(["seq"])
     return r.groupBy("endpoint", F.to_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("status") < 400, 1)).alias("ok"),
