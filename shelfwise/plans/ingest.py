@@ -46,7 +46,11 @@ JOB_ENDPOINTS = {
     "achievements": ["achievement_schema", "achievement_rates"],
 }
 JOBS = list(JOB_TABLES)
-LEDGER_SCHEMA = "app_id bigint, seq bigint, is_game boolean"
+LEDGER_SCHEMA = "app_id bigint, seq bigint, is_game boolean, complete boolean"
+# Tables whose rows for an app may be written again by a later batch (when the
+# first pass lacked an input that arrived later); readers keep each app's rows
+# from the latest batch that wrote it.
+REWRITTEN_PER_APP = ("achievements",)
 _REJECT_DDL = ("endpoint string, app_id bigint, seq bigint, fetched_at timestamp, "
                "stage string, table_name string, reason string")
 
@@ -89,12 +93,21 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared columns only."""
-        return self.read_raw(table).select(*schemas.TABLES[table].fieldNames())
-
-    def write_batch(self, table: str, df: DataFrame, batch: str) -> None:
-        """Overwrite this batch's partition of ``table`` (other batches stay)."""
+        raw = self.read_raw(table)
+        if table in REWRITTEN_PER_APP:
+            latest = raw.groupBy("app_id").agg(F.max("batch").alias("batch"))
+            raw = raw.join(latest, ["app_id", "batch"], "left_semi")
+        return raw.select(*schemas.TABLES[table].fieldNames())
+
+    def write_batch(self, table: str, df: DataFrame, batch: str,
+                    partition_by: tuple[str, ...] = ()) -> None:
+        """Overwrite this batch's partition of ``table`` (other batches stay).
+
+        ``partition_by`` adds leading partition columns, so readers that filter
+        on them skip whole folders.
+        """
         (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch")
          .parquet(self.path(table)))
 
     def ledger(self, job: str, exclude_batch: str | None = None) -> DataFrame:
@@ -118,8 +131,9 @@ def run_registry(responses: DataFrame, wh: Warehouse, batch: str) -> None:
     pages = pages.join(done, "seq", "left_anti")
     rows = X.registry_rows(pages)
     wh.write_batch("apps", rows, batch)
-    ledger = X.distinct_responses(pages).select(
-        F.lit(None).cast("bigint").alias("app_id"), "seq", F.lit(None).cast("boolean").alias("is_game"))
+    ledger = pages.select("seq").distinct().select(
+        F.lit(None).cast("bigint").alias("app_id"), "seq",
+        F.lit(None).cast("boolean").alias("is_game"), F.lit(True).alias("complete"))
     wh.write_batch("_handled_registry", ledger, batch)
 
 
@@ -134,7 +148,8 @@ def run_details(responses: DataFrame, wh: Warehouse, batch: str) -> DataFrame:
         rejects = X.details_validation_rejects(first).drop("status")
         wh.write_batch("_rejects_details", rejects, batch)
         wh.write_batch("_handled_details", first.select(
-            F.col("requested_id").alias("app_id"), "seq", "is_game"), batch)
+            F.col("requested_id").alias("app_id"), "seq", "is_game",
+            F.lit(True).alias("complete")), batch)
     finally:
         first.unpersist()
     return rejects
@@ -149,7 +164,8 @@ def run_reviews(responses: DataFrame, wh: Warehouse, batch: str) -> None:
     table = X.reviews_table(first, games, names)
     wh.write_batch("reviews", table, batch)
     wh.write_batch("_handled_reviews", first.select(
-        "app_id", "seq", F.lit(None).cast("boolean").alias("is_game")), batch)
+        "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
+        F.lit(True).alias("complete")), batch)
 
 
 def run_players(responses: DataFrame, wh: Warehouse, batch: str) -> None:
@@ -160,7 +176,8 @@ def run_players(responses: DataFrame, wh: Warehouse, batch: str) -> None:
         wh.write_batch("_rejects_players", X.player_validation_rejects(first).drop("status"),
                        batch)
         wh.write_batch("_handled_players", first.select(
-            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game")), batch)
+            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
+            F.lit(True).alias("complete")), batch)
     finally:
         first.unpersist()
 
@@ -172,21 +189,39 @@ def run_tags(responses: DataFrame, wh: Warehouse, batch: str) -> None:
     try:
         wh.write_batch("tags", X.tags_table(new, firsts), batch)
         wh.write_batch("_handled_tags", firsts.select(
-            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game")), batch)
+            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
+            F.lit(True).alias("complete")), batch)
     finally:
         firsts.unpersist()
 
 
 def run_achievements(responses: DataFrame, wh: Warehouse, batch: str) -> None:
-    """Definitions of each new app's first schema, joined to its first rates."""
-    new = _new_responses(responses, wh, "achievements", batch)
-    schemas_first = X.first_schemas(new).persist()
+    """Definitions of each new app's first schema, joined to its first rates.
+
+    An app whose schema came without any rates response is handled but marked
+    incomplete; when its rates land later, its rows are written again (readers
+    keep the latest batch per app), so a streamed ingest ends where a one-batch
+    run does.
+    """
+    ledger = wh.ledger("achievements", batch)
+    complete = ledger.where(F.coalesce("complete", F.lit(True))).select("app_id")
+    incomplete = ledger.select("app_id").join(complete, "app_id", "left_anti")
+    pending = X.of_endpoint(responses, *JOB_ENDPOINTS["achievements"]).join(
+        complete, "app_id", "left_anti")
+    schemas_first = X.first_schemas(pending).persist()
     try:
-        rates = X.first_rates(new)
-        table = X.achievements_table(schemas_first, rates)
+        rates = X.first_rates(pending)
+        rated = rates.select("app_id")
+        fresh = schemas_first.join(ledger.select("app_id"), "app_id", "left_anti")
+        upgraded = (schemas_first.join(incomplete, "app_id", "left_semi")
+                    .join(rated, "app_id", "left_semi"))
+        todo = fresh.unionByName(upgraded)
+        table = X.achievements_table(todo, rates)
         wh.write_batch("achievements", table, batch)
-        wh.write_batch("_handled_achievements", schemas_first.select(
-            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game")), batch)
+        flags = rated.withColumn("complete", F.lit(True))
+        wh.write_batch("_handled_achievements", todo.join(flags, "app_id", "left").select(
+            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
+            F.coalesce("complete", F.lit(False)).alias("complete")), batch)
     finally:
         schemas_first.unpersist()
 
@@ -211,18 +246,29 @@ RUNNERS = {
 }
 
 
+# Jobs whose input for an app can arrive before the response that unlocks it:
+# a review before the details that confirm a game, achievement rates before
+# the schema they are joined to.
+NEEDS_HISTORY = ("reviews", "achievements")
+
+
 def ingest(responses: DataFrame, wh: Warehouse, batch: str,
-           jobs: list[str] | None = None) -> None:
+           jobs: list[str] | None = None, history: DataFrame | None = None) -> None:
     """Run the ingest jobs (all by default) for one batch of landed responses.
 
     Details runs before reviews, which needs to know which apps are games.
+    ``history`` is every response landed so far, the batch included; the jobs
+    in ``NEEDS_HISTORY`` read it (minus the apps they have handled), the others
+    only need the new batch, because an app not yet handled had no usable
+    response before it.
     """
     jobs = jobs or JOBS
     if "reviews" in jobs and "details" not in jobs and not wh.has("_handled_details"):
         jobs = ["details", *jobs]
     for job in JOBS:
         if job in jobs:
-            RUNNERS[job](responses, wh, batch)
+            source = history if (history is not None and job in NEEDS_HISTORY) else responses
+            RUNNERS[job](source, wh, batch)
     run_rejects(responses, wh, batch)
 
 

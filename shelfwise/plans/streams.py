@@ -16,7 +16,7 @@ from shelfwise.streaming.replay import land_slices, slice_frames
 
 OUTPUT_TABLES = ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
                  "achievements", "rejects"]
-SLICES = 4
+SLICES = 3
 
 
 def _stream_ingest(spark: SparkSession, root: str, slices: int = SLICES,
