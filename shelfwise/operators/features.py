@@ -78,9 +78,11 @@ def master_table(tables: dict[str, DataFrame], genres_top: int = 10, tags_top: i
 
     controller = L.fit_levels(games, "controller_support")
     score = L.fit_levels(reviews, "review_score")
-    genres = L.fit_top_n(tables["genres"], "description", genres_top)
-    tags = L.fit_top_n(tables["tags"], "tag_name", tags_top)
-    cats = L.fit_top_n(tables["categories"], "description", categories_top)
+    sources = [("genres", "genres", "description", genres_top, "genres_description"),
+               ("tags", "tags", "tag_name", tags_top, "tag_name"),
+               ("categories", "categories", "description", categories_top, "cats_description")]
+    vocab = L.fit_label_vocabularies(tables, sources=sources)
+    genres, tags, cats = vocab["genres"], vocab["tags"], vocab["categories"]
 
     features: list[Feature] = []
 

@@ -75,18 +75,48 @@ def fit_top_n(df: DataFrame, column: str, top_n: int | None,
     """Levels of a top-N bucketed label: sorted distinct buckets minus the first."""
     if not top_n:
         return fit_levels(df, column, drop_first)
-    counts = value_counts(df, column).persist()
-    try:
-        top = [r["label"] for r in counts.orderBy(F.col("row_count").desc(), F.col("label").asc())
-               .limit(top_n).collect()]
-        distinct_labels = counts.count()
-    finally:
-        counts.unpersist()
-    blanks = df.where(~nonempty(column)).limit(1).count()
-    levels = sorted(set(top) | ({OTHER} if distinct_labels > len(top) or blanks else set()))
-    dropped = levels[0] if (drop_first and levels) else None
-    kept = levels[1:] if drop_first else levels
-    return Vocabulary(kept, dropped, top)
+    source = [("labels", "labels", column, top_n, column)]
+    return fit_label_vocabularies({"labels": df}, drop_first, source)["labels"]
+
+
+def fit_label_vocabularies(tables: dict[str, DataFrame], drop_first: bool = True,
+                           sources: list[tuple] | None = None) -> dict[str, Vocabulary]:
+    """Top-N vocabularies of all label sources in one distributed job.
+
+    Counts every (source, label) pair, ranks labels within each source (ties by
+    label) and collects only the top N of each plus one blank marker per
+    source, so the driver receives at most sum(N) + sources rows.
+    """
+    sources = sources or LABEL_SOURCES
+    rows = []
+    for source, table, column, _, _ in sources:
+        rows.append(tables[table].select(
+            F.lit(source).alias("source"),
+            F.when(nonempty(column), F.col(column)).alias("label")))
+    labels = rows[0]
+    for r in rows[1:]:
+        labels = labels.unionByName(r)
+    counts = labels.groupBy("source", "label").agg(F.count(F.lit(1)).alias("row_count"))
+    order = Window.partitionBy("source").orderBy(
+        F.col("label").isNull(), F.col("row_count").desc(), F.col("label").asc())
+    limits = F.create_map(*[x for s in sources for x in (F.lit(s[0]), F.lit(s[3]))])
+    ranked = (counts.withColumn("rank", F.row_number().over(order))
+              .withColumn("distinct_labels",
+                          F.count("label").over(Window.partitionBy("source"))))
+    picked = ranked.where(F.col("label").isNull()
+                          | (F.col("rank") <= limits[F.col("source")])).collect()
+    out = {}
+    for source, _, _, top_n, _ in sources:
+        mine = sorted((r for r in picked if r["source"] == source and r["label"] is not None),
+                      key=lambda r: r["rank"])
+        top = [r["label"] for r in mine]
+        blanks = any(r["source"] == source and r["label"] is None for r in picked)
+        distinct = next((r["distinct_labels"] for r in picked if r["source"] == source), 0)
+        levels = sorted(set(top) | ({OTHER} if distinct > len(top) or blanks else set()))
+        dropped = levels[0] if (drop_first and levels) else None
+        kept = levels[1:] if drop_first else levels
+        out[source] = Vocabulary(kept, dropped, top)
+    return out
 
 
 def fit_levels(df: DataFrame, column: str, drop_first: bool = True,
