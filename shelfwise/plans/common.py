@@ -11,10 +11,32 @@ FLAT_TABLES = ["apps", "details", "prices", "developers", "publishers", "categor
                "genres", "dlc", "reviews", "tags", "achievements"]
 
 
+# Tables whose rows carry bodies that are expensive to parse.
+PARSE_HEAVY = ("responses",)
+
+
 def catalogue(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Read the named tables of a catalogue folder with their declared schemas."""
     configure(spark)
-    return {name: read_table(spark, root, name) for name in (names or FLAT_TABLES)}
+    out = {}
+    for name in (names or FLAT_TABLES):
+        df = read_table(spark, root, name)
+        out[name] = spread(df) if name in PARSE_HEAVY else df
+    return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A landing folder of a few large files (one Parquet row group each) scans as
+    a handful of tasks, leaving most cores idle while bodies are parsed. Such a
+    scan is redistributed round-robin; a scan that already has enough splits,
+    as a large landing folder does, is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, out: str | None = None,
