@@ -192,11 +192,19 @@ def name_order(name: str) -> tuple[str, str]:
 
 
 def correlated_pairs(corr: list[tuple[str, str, float | None]],
-                     threshold: float = 0.75) -> list[tuple[int, str, str, float]]:
-    """Pairs with rounded, signed r above ``threshold``, strongest first."""
+                     threshold: float = 0.75,
+                     absolute: bool = False) -> list[tuple[int, str, str, float]]:
+    """Pairs with rounded, signed r above ``threshold``, strongest first.
+
+    ``absolute=True`` also catches strong negative correlations (|r| above the
+    threshold), which the signed rule lets through unpruned.
+    """
+    def strength(r: float) -> float:
+        return abs(r) if absolute else r
+
     rows = [(a, b, r) for a, b, r in corr
-            if r is not None and r > threshold and name_order(a) < name_order(b)]
-    rows.sort(key=lambda x: (-x[2], name_order(x[0]), name_order(x[1])))
+            if r is not None and strength(r) > threshold and name_order(a) < name_order(b)]
+    rows.sort(key=lambda x: (-strength(x[2]), name_order(x[0]), name_order(x[1])))
     return [(i + 1, a, b, r) for i, (a, b, r) in enumerate(rows)]
 
 

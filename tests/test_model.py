@@ -99,3 +99,10 @@ def test_exact_quantiles_interpolate(spark):
     want = np.quantile(values, [0.0, 0.25, 0.5, 0.75, 1.0])
     assert got == pytest.approx(list(want))
     assert math.isclose(got[2], 3.5)
+
+
+def test_absolute_correlation_option():
+    corr = [("a", "b", -0.9), ("a", "c", 0.8), ("b", "c", 0.1)]
+    assert [(a, b) for _, a, b, _ in M.correlated_pairs(corr)] == [("a", "c")]
+    assert [(a, b) for _, a, b, _ in M.correlated_pairs(corr, absolute=True)] == [
+        ("a", "b"), ("a", "c")]
