@@ -185,16 +185,18 @@ def child_elements(first: DataFrame, table: str) -> DataFrame:
     return checked.withColumn("all_ok", F.min(F.col("x_ok")).over(whole)).drop("e")
 
 
-def child_table(first: DataFrame, table: str) -> DataFrame:
+def child_table(first: DataFrame, table: str, elements: DataFrame | None = None) -> DataFrame:
     """Rows of one child table (prices, developers, ...) from first payloads.
 
     Keyed by the requested id; one invalid element drops all of that app's rows
-    of this table only.
+    of this table only. ``elements`` reuses an already computed
+    :func:`child_elements` frame of the table.
     """
     _, _, spec, _ = next(c for c in CHILD_LISTS if c[0] == table)
     names = [spec.name] if isinstance(spec, Field) else [f.name for f in spec]
     out_names = {"name": table}
-    rows = child_elements(first, table).where("all_ok")
+    elements = elements if elements is not None else child_elements(first, table)
+    rows = elements.where("all_ok")
     return rows.select(F.col("requested_id").alias("app_id"),
                        *[F.col(f"x_{n}").alias(out_names.get(n, n)) for n in names],
                        F.col("fetched_at").alias("collection_date"))
@@ -205,13 +207,20 @@ def game_apps(first: DataFrame) -> DataFrame:
     return first.where("is_game").select(F.col("requested_id").alias("app_id"))
 
 
-def details_validation_rejects(first: DataFrame) -> DataFrame:
-    """One reject per first payload and table whose validation failed (with status)."""
+def details_validation_rejects(first: DataFrame,
+                               elements: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One reject per first payload and table whose validation failed (with status).
+
+    ``elements`` maps child tables to already computed :func:`child_elements`.
+    """
+    elements = elements or {}
     parts = [details_record(first).where(~F.col("d_ok")).select(
         F.lit("details").alias("table_name"), "requested_id", "seq", "fetched_at", "status",
         F.col("d_reason").alias("reason"))]
     for table in CHILD_TABLES:
-        bad = child_elements(first, table).where(~F.col("x_ok"))
+        checked = elements.get(table)
+        checked = checked if checked is not None else child_elements(first, table)
+        bad = checked.where(~F.col("x_ok"))
         parts.append(bad.groupBy("requested_id").agg(
             F.min_by(F.struct("seq", "fetched_at", "status", "x_reason"), F.col("pos")).alias("b"))
             .select(F.lit(table).alias("table_name"), "requested_id", "b.seq", "b.fetched_at",

@@ -141,16 +141,20 @@ def run_details(responses: DataFrame, wh: Warehouse, batch: str) -> DataFrame:
     """Details and its six child tables from each new app's first valid payload."""
     new = _new_responses(responses, wh, "details", batch)
     first = X.first_details(new).persist()
+    elements = {}
     try:
         wh.write_batch("details", X.details_table(first), batch)
         for table in X.CHILD_TABLES:
-            wh.write_batch(table, X.child_table(first, table), batch)
-        rejects = X.details_validation_rejects(first).drop("status")
+            elements[table] = X.child_elements(first, table).persist()
+            wh.write_batch(table, X.child_table(first, table, elements[table]), batch)
+        rejects = X.details_validation_rejects(first, elements).drop("status")
         wh.write_batch("_rejects_details", rejects, batch)
         wh.write_batch("_handled_details", first.select(
             F.col("requested_id").alias("app_id"), "seq", "is_game",
             F.lit(True).alias("complete")), batch)
     finally:
+        for df in elements.values():
+            df.unpersist()
         first.unpersist()
     return rejects
 
