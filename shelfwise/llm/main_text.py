@@ -149,7 +149,7 @@ def main_text(html: str | None) -> str:
 
 @F.pandas_udf(StringType())
 def extract(html: pd.Series) -> pd.Series:
-    return html.map(main_text, na_action=None)
+    return pd.Series([main_text(page) for page in html], dtype=object)
 
 
 def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:

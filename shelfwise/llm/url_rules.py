@@ -19,7 +19,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,12 +75,12 @@ class HostRules:
         return self.rules[at] if at >= 0 else None
 
 
-def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, stack = None, []
-    for frame in frames:
+    for batch in batches:
+        rows = batch.to_pydict()
         found = []
-        for row in zip(frame["part"], frame["key"], frame["is_url"], frame["path"], frame["rule"],
-                       frame["verdict"]):
+        for row in zip(*(rows[c] for c in ("part", "key", "is_url", "path", "rule", "verdict"))):
             if row[0] != part:
                 part, stack = row[0], []
             _, key, is_url, path, rule, verdict = row
@@ -93,10 +93,12 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             fits = [hit for host in reversed(stack) if (hit := host.find(path))]
             found.append(max(fits, key=lambda hit: len(hit[0])) if fits else (None, DEFAULT))
-        out = frame.loc[frame["is_url"], ["page_id", "host", "path"]]
-        out["rule"] = [rule for rule, _ in found]
-        out["verdict"] = [verdict for _, verdict in found]
-        yield out
+        urls = batch.filter(batch.column("is_url"))
+        yield pa.RecordBatch.from_arrays(
+            [*(urls.column(c) for c in ("page_id", "host", "path")),
+             pa.array([rule for rule, _ in found], pa.string()),
+             pa.array([verdict for _, verdict in found], pa.string())],
+            ["page_id", "host", "path", "rule", "verdict"])
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
               .select("part", F.explode(parents).alias("key")))
     opened = marks.join(starts, "key").select(*placed.columns)
     return (placed.union(opened).repartition("part").sortWithinPartitions("part", *order)
-            .mapInPandas(_sweep, f"page_id {id_type}, host string, path string, rule string, "
+            .mapInArrow(_sweep, f"page_id {id_type}, host string, path string, rule string, "
                                  "verdict string"))
 
 
