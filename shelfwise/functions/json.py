@@ -86,12 +86,10 @@ def read_long(v: Column, k: Column | None = None) -> Column:
     ok = (F.when(k == "integer", F.lit(True))
           .when(k == "number", dbl == F.floor(dbl))
           .when(k == "string", text.rlike(INTEGRAL_TEXT))
-          .when(k == "boolean", F.lit(True))
           .otherwise(F.lit(False)))
     value = (F.when(k == "integer", F.try_variant_get(v, "$", "bigint"))
              .when(k == "number", F.try_variant_get(v, "$", "decimal(38,0)").cast("bigint"))
-             .when(k == "string", F.trim(text).try_cast("decimal(38,6)").try_cast("bigint"))
-             .when(k == "boolean", F.try_variant_get(v, "$", "boolean").cast("bigint")))
+             .when(k == "string", F.trim(text).try_cast("decimal(38,6)").try_cast("bigint")))
     return _checked(ok & value.isNotNull(), value)
 
 

@@ -426,7 +426,7 @@ def _text_default(e: Column, key: str, default: str) -> Column:
 
 def _long_default(e: Column, key: str) -> Column:
     value = J.at(e, f"$.{key}")
-    return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(J.read_long(value)["value"])
+    return F.when(value.isNull() | F.is_variant_null(value), F.lit(0).cast("bigint")).otherwise(J.read_long(value)["value"])
 
 
 def achievements_table(schemas: DataFrame, rates: DataFrame) -> DataFrame:

@@ -25,9 +25,6 @@ LABEL_SOURCES = [
     ("categories", "categories", "description", 25, "cats_description"),
 ]
 
-# A one-hot attribute with more distinct values than this is not categorical.
-MAX_LEVELS = 10_000
-
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """``(label, row_count)``: rows per non-null, non-empty label, repeats included."""
@@ -119,13 +116,10 @@ def fit_label_vocabularies(tables: dict[str, DataFrame], drop_first: bool = True
     return out
 
 
-def fit_levels(df: DataFrame, column: str, drop_first: bool = True,
-               max_levels: int = MAX_LEVELS) -> Vocabulary:
+def fit_levels(df: DataFrame, column: str, drop_first: bool = True) -> Vocabulary:
     """Levels of a categorical column: sorted distinct non-null values minus the first."""
     rows = (df.select(F.col(column).alias("level")).where(F.col("level").isNotNull())
-            .distinct().orderBy("level").limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} distinct values")
+            .distinct().orderBy("level").collect())
     levels = [r["level"] for r in rows]
     dropped = levels[0] if (drop_first and levels) else None
     kept = levels[1:] if drop_first else levels

@@ -18,7 +18,7 @@ from shelfwise.operators.keys import (count_per_key, distinct_ids, first_game_de
                                       first_per_key, nonempty, pending)
 from shelfwise.plans.common import catalogue, publish
 from shelfwise.session import scratch_dir
-from shelfwise.sources.tables import read_csv_table, CSV_WRITE_OPTIONS
+from shelfwise.sources.tables import read_csv_table, write_csv_table
 
 
 # --------------------------------------------------------------------------- revenue
@@ -257,5 +257,5 @@ def csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Export details as CSV with a header and read it back with its declared types."""
     details = catalogue(spark, root, "details")["details"]
     path = out or scratch_dir(spark, "details_csv")
-    details.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    write_csv_table(details, path)
     return read_csv_table(spark, path, schemas.DETAILS)

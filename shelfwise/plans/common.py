@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import configure, scratch_dir
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, write_csv_table
 
 FLAT_TABLES = ["apps", "details", "prices", "developers", "publishers", "categories",
                "genres", "dlc", "reviews", "tags", "achievements"]
@@ -48,8 +48,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out: str | None = Non
     """
     path = out or scratch_dir(spark, name)
     if fmt == "csv":
-        from shelfwise.sources.tables import CSV_WRITE_OPTIONS
-        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        write_csv_table(df, path)
         return df
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -100,6 +100,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
             c = c.cast("decimal(38,6)").cast(field.dataType)
         elif type_name != "string":
             c = c.cast(field.dataType)
+        else:
+            c = F.regexp_replace(c, r"^\\(\\+N)\z", "$1")
         out.append(c.alias(name))
     df = raw.select(*out)
     if columns is not None:
@@ -107,18 +109,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     return df
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite a result table."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Overwrite a CSV table that :func:`read_csv_table` reads back value for value.
 
-
-def append_table(df: DataFrame, path: str, schema: StructType) -> None:
-    """Append rows in the table's fixed column order; creates it on first write."""
-    df.select(*schema.fieldNames()).write.mode("append").parquet(path)
+    Text that looks like the null marker gets one more backslash, which reading removes.
+    """
+    texts = {f.name: F.regexp_replace(F.col(f"`{f.name}`"), r"^(\\+N)\z", r"\\$1")
+             for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    df.withColumns(texts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
