@@ -22,10 +22,6 @@ def games_only(details: DataFrame, type_column: str = "type") -> DataFrame:
     return details.where(F.col(type_column) == "game")
 
 
-def drop_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.dropna(subset=columns)
-
-
 def pick_per_key(df: DataFrame, key: str | list[str], order: list[Column],
                  columns: list[str], last: bool = False) -> DataFrame:
     """One row per key: the row with the smallest (or largest) ``order``.

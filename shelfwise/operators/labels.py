@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.keys import nonempty
+from shelfwise.operators.ranks import running_total
 
 OTHER = "Other"
 
@@ -26,28 +27,17 @@ LABEL_SOURCES = [
 ]
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """``(label, row_count)``: rows per non-null, non-empty label, repeats included."""
-    return (df.where(nonempty(column))
-            .groupBy(F.col(column).alias("label"))
-            .agg(F.count(F.lit(1)).alias("row_count")))
+def top_ranked(counts: DataFrame, sources: list[tuple]) -> DataFrame:
+    """The top N labels of each source with their ``rank``, ties by label.
 
-
-def ranked(counts: DataFrame, partition: list[str] | None = None) -> DataFrame:
-    """Add ``rank``: 1 for the most frequent label, ties by label (code point order)."""
-    w = Window.orderBy(F.col("row_count").desc(), F.col("label").asc())
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(F.col("row_count").desc(),
-                                                     F.col("label").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
-
-
-def top_values(df: DataFrame, column: str, n: int) -> list[str]:
-    """The ``n`` most frequent labels (distributed top-k; ties by label)."""
-    rows = (value_counts(df, column)
-            .orderBy(F.col("row_count").desc(), F.col("label").asc())
-            .limit(n).collect())
-    return [r["label"] for r in rows]
+    The largest N stands in the filter as a plain number, so that every task keeps
+    only that many labels of a source before any are shuffled.
+    """
+    limits = F.create_map(*[x for s in sources for x in (F.lit(s[0]), F.lit(s[3]))])
+    order = Window.partitionBy("source").orderBy(F.col("row_count").desc(), F.col("label").asc())
+    return (counts.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= max(s[3] for s in sources))
+            .where(F.col("rank") <= limits[F.col("source")]))
 
 
 def bucket_rare(column: Column, top: list[str]) -> Column:
@@ -80,9 +70,8 @@ def fit_label_vocabularies(tables: dict[str, DataFrame], drop_first: bool = True
                            sources: list[tuple] | None = None) -> dict[str, Vocabulary]:
     """Top-N vocabularies of all label sources in one distributed job.
 
-    Counts every (source, label) pair, ranks labels within each source (ties by
-    label) and collects only the top N of each plus one blank marker per
-    source, so the driver receives at most sum(N) + sources rows.
+    Counts every (source, label) pair and collects only the top N of each source, so
+    the driver receives at most sum(N) + sources rows.
     """
     sources = sources or LABEL_SOURCES
     rows = []
@@ -94,20 +83,16 @@ def fit_label_vocabularies(tables: dict[str, DataFrame], drop_first: bool = True
     for r in rows[1:]:
         labels = labels.unionByName(r)
     counts = labels.groupBy("source", "label").agg(F.count(F.lit(1)).alias("row_count"))
-    order = Window.partitionBy("source").orderBy(
-        F.col("label").isNull(), F.col("row_count").desc(), F.col("label").asc())
-    limits = F.create_map(*[x for s in sources for x in (F.lit(s[0]), F.lit(s[3]))])
-    ranked = (counts.withColumn("rank", F.row_number().over(order))
-              .withColumn("distinct_labels",
-                          F.count("label").over(Window.partitionBy("source"))))
-    picked = ranked.where(F.col("label").isNull()
-                          | (F.col("rank") <= limits[F.col("source")])).collect()
+    top = top_ranked(counts.where("label is not null"), sources)
+    held = counts.groupBy("source").agg(F.count("label").alias("distinct_labels"),
+                                        F.count(F.when(F.col("label").isNull(), 1)).alias("blanks"))
+    picked = held.join(top, "source", "left").collect()
     out = {}
     for source, _, _, top_n, _ in sources:
         mine = sorted((r for r in picked if r["source"] == source and r["label"] is not None),
                       key=lambda r: r["rank"])
         top = [r["label"] for r in mine]
-        blanks = any(r["source"] == source and r["label"] is None for r in picked)
+        blanks = any(r["source"] == source and r["blanks"] for r in picked)
         distinct = next((r["distinct_labels"] for r in picked if r["source"] == source), 0)
         levels = sorted(set(top) | ({OTHER} if distinct > len(top) or blanks else set()))
         dropped = levels[0] if (drop_first and levels) else None
@@ -183,18 +168,25 @@ def label_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def label_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per non-null, non-empty label within each source, repeats included."""
+    return (label_rows(tables).where(nonempty("label"))
+            .groupBy("source", "label").agg(F.count(F.lit(1)).alias("row_count")))
+
+
 def label_frequencies(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per label within each source, ranked by frequency."""
-    counts = (label_rows(tables).where(nonempty("label"))
-              .groupBy("source", "label").agg(F.count(F.lit(1)).alias("row_count")))
-    return ranked(counts, ["source"]).select("source", "label", "row_count", "rank")
+    """Rows per label within each source, ranked by frequency, ties by label."""
+    counts = label_counts(tables).withColumn("one", F.lit(1))
+    placed = running_total(counts, [F.col("source"), F.col("row_count").desc(), F.col("label")],
+                           "one", "place")
+    first = placed.groupBy("source").agg(F.min("place").alias("first"))
+    return placed.join(first, "source").select(
+        "source", "label", "row_count", (F.col("place") - F.col("first") + 1).cast("int").alias("rank"))
 
 
 def top_labels(tables: dict[str, DataFrame]) -> DataFrame:
     """The labels used for multi-hot features: the top N of each source."""
-    limits = F.create_map(*[x for s in LABEL_SOURCES for x in (F.lit(s[0]), F.lit(s[3]))])
-    freq = label_frequencies(tables)
-    return freq.where(F.col("rank") <= limits[F.col("source")])
+    return top_ranked(label_counts(tables), LABEL_SOURCES)
 
 
 def label_app_counts(tables: dict[str, DataFrame], games: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ranks import running_total
+
 
 @dataclass
 class Moments:
@@ -72,79 +74,27 @@ def moments(df: DataFrame, columns: list[str]) -> Moments:
     return Moments(n, list(columns), mean + drift, (cross + cross.T) / 2.0)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    accuracy: int = 10_000) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Quantiles with linear interpolation between order statistics.
 
     The value at 0-based rank h = (n - 1) q interpolates the order statistics
-    floor(h) and floor(h) + 1. An approximate quantile sketch brackets each
-    needed rank; one more pass counts the rows below each bracket and collects
-    the distinct values inside it with their multiplicities, a set bounded by
-    the sketch's rank error rather than by n.
+    floor(h) and floor(h) + 1. Equal values are counted first, so ties cost nothing;
+    only the rows that hold a wanted rank reach the driver. Nulls are left out.
     """
-    values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    n = values.count()
-    if n == 0:
+    counts = (df.select(F.col(column).cast("double").alias("x")).where("x is not null")
+              .groupBy("x").agg(F.count(F.lit(1)).alias("copies")))
+    placed = running_total(counts, [F.col("x")], "copies", "before")
+    n = placed.agg(F.sum("copies")).first()[0]
+    if not n:
         return [None for _ in probs]
-    ranks = sorted({r for q in probs for r in _neighbour_ranks(n, q)})
-    margin = 3 * n // accuracy + 2
-    for _ in range(4):
-        order = _order_statistics(values, n, ranks, margin, accuracy)
-        if order is not None:
-            break
-        margin *= 4
-    else:
-        raise RuntimeError("quantile brackets did not converge")
-    out = []
-    for q in probs:
-        h = (n - 1) * q
-        lo = math.floor(h)
-        hi = min(lo + 1, n - 1)
-        out.append(order[lo] + (h - lo) * (order[hi] - order[lo]))
-    return out
-
-
-def _neighbour_ranks(n: int, q: float) -> tuple[int, int]:
-    h = (n - 1) * q
-    lo = math.floor(h)
-    return lo, min(lo + 1, n - 1)
-
-
-def _order_statistics(values: DataFrame, n: int, ranks: list[int], margin: int,
-                      accuracy: int) -> dict[int, float] | None:
-    lows = [max(r - margin, 0) / (n - 1 if n > 1 else 1) for r in ranks]
-    highs = [min(r + margin, n - 1) / (n - 1 if n > 1 else 1) for r in ranks]
-    probs = [min(max(p, 0.0), 1.0) for p in lows + highs]
-    bounds = values.agg(F.percentile_approx("x", probs, accuracy).alias("b")).collect()[0]["b"]
-    k = len(ranks)
-    lo_v, hi_v = bounds[:k], bounds[k:]
-    lo_v = [float("-inf") if r - margin <= 0 else v for r, v in zip(ranks, lo_v)]
-    hi_v = [float("inf") if r + margin >= n - 1 else v for r, v in zip(ranks, hi_v)]
-    below = values.agg(*[F.count(F.when(F.col("x") < F.lit(v), 1)).alias(f"b{i}")
-                         for i, v in enumerate(lo_v)]).collect()[0]
-    inside = None
-    for lv, hv in zip(lo_v, hi_v):
-        cond = (F.col("x") >= F.lit(lv)) & (F.col("x") <= F.lit(hv))
-        inside = cond if inside is None else (inside | cond)
-    counted = sorted((r["x"], r["c"]) for r in values.where(inside).groupBy("x")
-                     .agg(F.count(F.lit(1)).alias("c")).collect())
-    out: dict[int, float] = {}
-    for i, (rank, lv) in enumerate(zip(ranks, lo_v)):
-        seen = below[f"b{i}"]
-        if seen > rank:
-            return None
-        found = None
-        for value, c in counted:
-            if value < lv:
-                continue
-            if seen + c > rank:
-                found = value
-                break
-            seen += c
-        if found is None:
-            return None
-        out[rank] = float(found)
-    return out
+    spots = [((n - 1) * q, math.floor((n - 1) * q)) for q in probs]
+    ranks = {r for _, low in spots for r in (low, min(low + 1, n - 1))}
+    wanted = F.exists(F.array(*[F.lit(r) for r in sorted(ranks)]),
+                      lambda r: (F.col("before") <= r) & (r < F.col("before") + F.col("copies")))
+    held = placed.where(wanted).collect()
+    order = {r: row["x"] for r in ranks for row in held
+             if row["before"] <= r < row["before"] + row["copies"]}
+    return [order[low] + (h - low) * (order[min(low + 1, n - 1)] - order[low]) for h, low in spots]
 
 
 def betainc(a: float, b: float, x: float) -> float:

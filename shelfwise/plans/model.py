@@ -18,6 +18,7 @@ from shelfwise.operators import regression as M
 from shelfwise.operators.features import Feature, MasterTable, master_table
 from shelfwise.operators.stats import Moments, exact_quantiles, moments
 from shelfwise.plans.common import catalogue, publish
+from shelfwise.session import ensure_checkpoint_dir
 
 LABEL = "label"
 
@@ -94,6 +95,7 @@ def build_model(spark: SparkSession, root: str) -> ModelRun:
     design = master.frame.select(
         "app_id", F.log1p(F.col(total).cast("double")).alias(LABEL),
         *[F.col(p.column).cast("double").alias(p.column) for p in predictors])
+    ensure_checkpoint_dir(spark)
     design = design.checkpoint(eager=True)
     positions = {p.name: i + 1 for i, p in enumerate(predictors)}
     m = moments(design, [p.column for p in predictors] + [LABEL])
@@ -190,6 +192,12 @@ def refit_coefficients(spark: SparkSession, root: str, out: str | None = None) -
     return coefs
 
 
+def refit_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of the refit without pruned predictors."""
+    run = build_model(spark, root)
+    return fit_statistics(run, run.refit())
+
+
 def refit_vif(spark: SparkSession, root: str) -> DataFrame:
     """VIF of the predictors kept after pruning."""
     run = build_model(spark, root)
@@ -213,7 +221,7 @@ def predict_units(spark: SparkSession, root: str, multiplier: int = 30,
 def units_model_refit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole model job: fit, diagnose, prune, refit and save the coefficients.
 
-    Returns one row per refit term with the statistics of both fits alongside.
+    Returns one row per fit with its size and quality.
     """
     run = build_model(spark, root)
     coefs = _coefficients(spark, run.refit())

@@ -45,6 +45,8 @@ def test_model_jobs_laws(spark, small):
     if stats["df_residual"] > 0:
         assert math.isclose(stats["adj_r2"], 1 - (1 - stats["r2"]) * (stats["n"] - 1)
                             / stats["df_residual"], rel_tol=1e-9)
+    refit = M.refit_fit_statistics(spark, small).collect()[0]
+    assert refit["n"] == stats["n"] and refit["r2"] <= stats["r2"] + 1e-9
     pred = M.predict_units(spark, small).collect()
     assert all(r["units_sold_lowerbound"] <= r["units_sold"] <= r["units_sold_upperbound"]
                and r["predicted_reviews"] >= 0 for r in pred)

@@ -101,6 +101,14 @@ def test_exact_quantiles_interpolate(spark):
     assert math.isclose(got[2], 3.5)
 
 
+def test_exact_quantiles_with_heavy_ties(spark):
+    df = spark.range(20_000, numPartitions=7).selectExpr("cast(if(id % 3 = 0, 1, id % 97) as double) as x")
+    values = [r["x"] for r in df.collect()]
+    probs = [0.0, 0.1, 0.333, 0.5, 0.9, 1.0]
+    assert exact_quantiles(df, "x", probs) == pytest.approx(list(np.quantile(values, probs)))
+    assert exact_quantiles(df.limit(0), "x", probs) == [None] * len(probs)
+
+
 def test_absolute_correlation_option():
     corr = [("a", "b", -0.9), ("a", "c", 0.8), ("b", "c", 0.1)]
     assert [(a, b) for _, a, b, _ in M.correlated_pairs(corr)] == [("a", "c")]
