@@ -269,10 +269,10 @@ def first_reviews(responses: DataFrame) -> DataFrame:
         "app_id", "p.*")
 
 
-def reviews_table(first: DataFrame, games: DataFrame, names: DataFrame) -> DataFrame:
-    """Review rows of confirmed games, named from the registry (null if unlisted)."""
-    return (first.join(games, "app_id", "left_semi").join(names, "app_id", "left")
-            .select("app_id", "name", "num_reviews", "review_score", "review_score_desc",
+def reviews_table(first: DataFrame, games: DataFrame) -> DataFrame:
+    """Review rows of confirmed games; readers add the registry's names."""
+    return (first.join(games, "app_id", "left_semi")
+            .select("app_id", "num_reviews", "review_score", "review_score_desc",
                     "total_positive", "total_negative", "total_reviews",
                     F.col("fetched_at").alias("collection_date_utc")))
 

@@ -19,6 +19,7 @@ broadcasts them while they are small and shuffles them when they are not.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from shelfwise import schemas
 from shelfwise.operators import extract as X
 from shelfwise.plans.common import catalogue
 from shelfwise.session import configure, scratch_dir
-from shelfwise.sources.tables import exists
+from shelfwise.sources.tables import exists, table_path
 
 # Output tables, in the order the jobs write them.
 JOB_TABLES = {
@@ -60,9 +61,12 @@ def _ddl(table: str) -> str:
 
 
 # Stored columns per table: the declared ones plus the order keys some readers need.
-STORED_DDL = {t: _ddl(t) for t in ["details", *X.CHILD_TABLES, "reviews", "players", "rejects"]}
+STORED_DDL = {t: _ddl(t) for t in ["details", *X.CHILD_TABLES, "players", "rejects"]}
 STORED_DDL.update({
     "apps": _ddl("apps") + ", seq bigint, pos int",
+    # Reviews get their names when read, so that an app renamed later has its last name.
+    "reviews": ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                         for f in schemas.TABLES["reviews"].fields if f.name != "name"),
     "tags": _ddl("tags") + ", seq bigint, pos int",
     "achievements": _ddl("achievements") + ", pos int",
     "_rejects_details": _REJECT_DDL,
@@ -97,6 +101,9 @@ class Warehouse:
         if table in REWRITTEN_PER_APP:
             latest = raw.groupBy("app_id").agg(F.max("batch").alias("batch"))
             raw = raw.join(latest, ["app_id", "batch"], "left_semi")
+        if table == "reviews":
+            names = X.registry_latest(self.read_raw("apps")).select("app_id", "name")
+            raw = raw.join(names, "app_id", "left")
         return raw.select(*schemas.TABLES[table].fieldNames())
 
     def write_batch(self, table: str, df: DataFrame, batch: str,
@@ -164,9 +171,7 @@ def run_reviews(responses: DataFrame, wh: Warehouse, batch: str) -> None:
     games = wh.ledger("details").where("is_game").select("app_id")
     new = _new_responses(responses, wh, "reviews", batch).join(games, "app_id", "left_semi")
     first = X.first_reviews(new)
-    names = X.registry_latest(wh.read_raw("apps").drop("batch")).select("app_id", "name")
-    table = X.reviews_table(first, games, names)
-    wh.write_batch("reviews", table, batch)
+    wh.write_batch("reviews", X.reviews_table(first, games), batch)
     wh.write_batch("_handled_reviews", first.select(
         "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
         F.lit(True).alias("complete")), batch)
@@ -230,14 +235,21 @@ def run_achievements(responses: DataFrame, wh: Warehouse, batch: str) -> None:
         schemas_first.unpersist()
 
 
-def run_rejects(responses: DataFrame, wh: Warehouse, batch: str) -> None:
-    """Append fetch and parse failures not recorded before, and validation failures."""
+def run_rejects(responses: DataFrame, wh: Warehouse, batch: str, jobs: list[str]) -> None:
+    """Append fetch and parse failures not recorded before, and validation failures.
+
+    Only the endpoints of ``jobs`` are parsed. Rejects are stored by endpoint, so jobs
+    that run one after the other over the same batch keep each other's.
+    """
+    endpoints = [e for job in jobs for e in JOB_ENDPOINTS[job]]
     known = wh.read_raw("rejects").where(F.col("batch") != batch).select("seq").distinct()
-    base = X.response_rejects(responses).drop("status").join(known, "seq", "left_anti")
-    validate = (wh.read_raw("_rejects_details").where(F.col("batch") == batch)
-                .unionByName(wh.read_raw("_rejects_players").where(F.col("batch") == batch))
-                .drop("batch"))
-    wh.write_batch("rejects", base.unionByName(validate), batch)
+    found = (X.response_rejects(X.of_endpoint(responses, *endpoints)).drop("status")
+             .join(known, "seq", "left_anti"))
+    for job in ("details", "players"):
+        if job in jobs:
+            found = found.unionByName(wh.read_raw(f"_rejects_{job}").where(F.col("batch") == batch)
+                                      .drop("batch"))
+    wh.write_batch("rejects", found, batch, partition_by=("endpoint",))
 
 
 RUNNERS = {
@@ -273,7 +285,7 @@ def ingest(responses: DataFrame, wh: Warehouse, batch: str,
         if job in jobs:
             source = history if (history is not None and job in NEEDS_HISTORY) else responses
             RUNNERS[job](source, wh, batch)
-    run_rejects(responses, wh, batch)
+    run_rejects(responses, wh, batch, jobs)
 
 
 def batch_id(responses: DataFrame) -> str:
@@ -324,27 +336,32 @@ def ingest_achievements(spark: SparkSession, root: str) -> DataFrame:
     return ingest_folder(spark, root, jobs=["achievements"]).read("achievements")
 
 
+def _usable_registry(spark: SparkSession, path: str) -> bool:
+    """Whether a registry with app ids is stored at ``path``, judged by its own schema."""
+    if not exists(spark, path):
+        return False
+    try:
+        return "app_id" in spark.read.parquet(path).columns
+    except AnalysisException:  # No Parquet table, such as an empty folder.
+        return False
+
+
 def registry_cache(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
-    """The stored registry when present and readable; else rebuilt from pages and stored.
+    """The stored registry when there is a usable one; else rebuilt from pages and stored.
 
-    ``stored`` defaults to the folder's own ``apps`` table.
+    ``stored`` defaults to the folder's own ``apps`` table. Where something else lies at
+    that place it is left alone, and the rebuilt table is kept beside it, in a folder
+    whose name ends in ``-rebuilt``. The next call finds what this one stored.
     """
-    from shelfwise.sources.tables import table_path
     configure(spark)
-    path = stored or table_path(root, "apps", spark)
-    if exists(spark, path):
-        try:
-            df = spark.read.schema(schemas.APPS).parquet(path)
-            df.limit(1).collect()
-            if "app_id" in df.columns:
-                return df
-        except Exception:
-            pass
-    responses = catalogue(spark, root, "responses")["responses"]
-    rows = X.registry_rows(responses).select(*schemas.APPS.fieldNames())
-    target = scratch_dir(spark, "apps")
-    rows.write.mode("overwrite").parquet(target)
-    return spark.read.schema(schemas.APPS).parquet(target)
+    place = stored or table_path(root, "apps", spark)
+    places = [place, f"{place}-rebuilt"]
+    path = next((p for p in places if _usable_registry(spark, p)), None)
+    if path is None:
+        path = next((p for p in places if not exists(spark, p)), places[-1])
+        rows = X.registry_rows(catalogue(spark, root, "responses")["responses"])
+        rows.select(*schemas.APPS.fieldNames()).write.parquet(path)
+    return spark.read.schema(schemas.APPS).parquet(path)
 
 
 def catalogue_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -365,8 +382,8 @@ def catalogue_refresh(spark: SparkSession, root: str) -> DataFrame:
               ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
                "achievements", "rejects"]]
     counts.append(("revenue", C.revenue_estimates(spark, folder, wh.root + "/revenue").count()))
-    counts.append(("master", C.master_features(spark, folder, wh.root + "/master")
-                   .select("app_id").count()))
+    C.master_features(spark, folder, wh.root + "/master")
+    counts.append(("master", spark.read.parquet(wh.root + "/master").count()))
     counts.append(("dev_pub_pairs", C.dev_pub_pairs(spark, folder, wh.root + "/dev_pub_pairs").count()))
     counts.append(("cat_genre_pairs",
                    C.cat_genre_pairs(spark, folder, wh.root + "/cat_genre_pairs").count()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,50 +13,42 @@ from shelfwise.plans.common import catalogue
 from shelfwise.plans.ingest import Warehouse, ingest_folder
 from shelfwise.session import configure, scratch_dir
 from shelfwise.streaming import ingest_stream as S
-from shelfwise.streaming.replay import land_slices, slice_frames
+from shelfwise.streaming.replay import land, slice_frames
 
 OUTPUT_TABLES = ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
                  "achievements", "rejects"]
 SLICES = 3
 
 
-def _stream_ingest(spark: SparkSession, root: str, slices: int = SLICES,
-                   stop_after: int | None = None) -> Warehouse:
-    """Replay a folder's responses as ``slices`` arriving files through the stream.
+def _replay(spark: SparkSession, root: str, stream: Callable[..., None]) -> Warehouse:
+    """Land a folder's responses in slices and run a stream after each.
 
-    With ``stop_after``, only that many slices have landed when the stream
-    first runs; it is then stopped, the rest land, and it restarts from its
-    checkpoint.
+    The stream stops after every slice and restarts from its checkpoint for the next.
     """
     configure(spark)
     run = scratch_dir(spark, "stream")
     landing, warehouse, checkpoint = (os.path.join(run, p) for p in ("landing", "wh", "ckpt"))
-    responses = catalogue(spark, root, "responses")["responses"]
-    parts = slice_frames(responses, slices)
-    first = parts if stop_after is None else parts[:stop_after]
-    land_slices(first, landing)
-    S.ingest_stream(spark, landing, warehouse, checkpoint, max_files=1)
-    if stop_after is not None:
-        land_slices(parts[stop_after:], landing)
-        S.ingest_stream(spark, landing, warehouse, checkpoint, max_files=1)
+    for part in slice_frames(catalogue(spark, root, "responses")["responses"], SLICES):
+        land(part, landing)
+        stream(spark, landing, warehouse, checkpoint)
     return Warehouse(spark, warehouse)
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Rows per output table after ingesting all responses as a stream."""
-    wh = _stream_ingest(spark, root)
+    wh = _replay(spark, root, S.ingest_stream)
     counts = [(t, wh.read(t).count()) for t in OUTPUT_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def rejects_stream(spark: SparkSession, root: str) -> DataFrame:
     """The reject table kept by the streaming ingest."""
-    return _stream_ingest(spark, root).read("rejects")
+    return _replay(spark, root, S.ingest_stream).read("rejects")
 
 
 def stream_equals_batch(spark: SparkSession, root: str) -> DataFrame:
     """Restart drill: streamed ingest (stopped and restarted) against a one-batch run."""
-    streamed = _stream_ingest(spark, root, slices=SLICES, stop_after=2)
+    streamed = _replay(spark, root, S.ingest_stream)
     batch = ingest_folder(spark, root)
     rows = []
     for table in OUTPUT_TABLES:
@@ -66,18 +59,8 @@ def stream_equals_batch(spark: SparkSession, root: str) -> DataFrame:
               "extra bigint")
 
 
-def player_poll_stream(spark: SparkSession, root: str, slices: int = SLICES) -> DataFrame:
+def player_poll_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-app player poll statistics kept current by a stream (stopped and restarted)."""
-    configure(spark)
-    run = scratch_dir(spark, "polls")
-    landing, warehouse, checkpoint = (os.path.join(run, p) for p in ("landing", "wh", "ckpt"))
-    responses = catalogue(spark, root, "responses")["responses"]
-    parts = slice_frames(responses, slices)
-    half = max(1, slices // 2)
-    land_slices(parts[:half], landing)
-    S.player_poll_stream(spark, landing, warehouse, checkpoint, max_files=1)
-    land_slices(parts[half:], landing)
-    S.player_poll_stream(spark, landing, warehouse, checkpoint, max_files=1)
-    summary = S.latest_summary(Warehouse(spark, warehouse))
+    summary = S.latest_summary(_replay(spark, root, S.player_poll_stream))
     return summary.select("app_id", "polls", "with_count", "min_count", "max_count",
                           "latest_count", "latest_at")

@@ -1,9 +1,8 @@
 """Replay a stored responses table through the streaming path.
 
 Backfills and restart drills need the landed history to arrive the way a crawl
-delivers it: in arrival (``seq``) order, a slice at a time. ``land_in_slices``
-writes the table into a landing folder as ``slices`` files of consecutive
-``seq`` ranges, one write per slice so file times follow ``seq``.
+delivers it: in arrival (``seq``) order, a slice at a time. Run the stream after
+landing each slice, so that every slice is one micro-batch of many files.
 """
 
 from __future__ import annotations
@@ -36,7 +35,6 @@ def slice_frames(responses: DataFrame, slices: int) -> list[DataFrame]:
     return out
 
 
-def land_slices(parts: list[DataFrame], landing: str) -> None:
-    """Append each slice to the landing folder as its own file, in order."""
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(landing)
+def land(part: DataFrame, landing: str) -> None:
+    """Append a slice to the landing folder, in as many files as it has partitions."""
+    part.write.mode("append").parquet(landing)

@@ -17,7 +17,7 @@ from shelfwise.plans.ingest import Warehouse, ingest
 from shelfwise.plans.streams import OUTPUT_TABLES
 from shelfwise.session import scratch_dir
 from shelfwise.streaming import ingest_stream as S
-from shelfwise.streaming.replay import land_slices, slice_frames
+from shelfwise.streaming.replay import land, slice_frames
 
 T0 = dt.datetime(2026, 2, 1)
 
@@ -32,6 +32,7 @@ def _rows():
     schema = {"game": {"gameName": "G", "availableGameStats": {"achievements": [{"name": "X"}]}}}
     rates = {"achievement_percentages": {"achievements": [{"name": "X", "percent": 4.5}]}}
     registry = {"response": {"apps": [{"appid": 1, "name": "One"}, {"appid": 2, "name": "Two"}]}}
+    renamed = {"response": {"apps": [{"appid": 1, "name": "New"}]}}
     out = [("registry", None, 1, 200, registry),
            ("reviews", 1, 2, 200, review),          # before the details that confirm a game
            ("details", 1, 3, 200, details(1, "game")),
@@ -41,7 +42,8 @@ def _rows():
            ("details", 2, 6, 500, None),
            ("achievement_rates", 1, 7, 200, rates),  # after its schema, in a later batch
            ("details", 2, 8, 200, details(2, "dlc")),
-           ("reviews", 2, 9, 200, review)]
+           ("reviews", 2, 9, 200, review),
+           ("registry", None, 10, 200, renamed)]     # after its review was ingested
     return [(e, a, s, T0 + dt.timedelta(hours=s), st, None if b is None else json.dumps(b))
             for e, a, s, st, b in out]
 
@@ -53,16 +55,14 @@ def test_stream_with_restart_equals_batch(spark):
     ingest(responses, batch_wh, "one")
 
     landing, wh_path, ckpt = (os.path.join(run, p) for p in ("landing", "wh", "ckpt"))
-    parts = slice_frames(responses, 3)
-    land_slices(parts[:2], landing)
-    S.ingest_stream(spark, landing, wh_path, ckpt, max_files=1)
-    land_slices(parts[2:], landing)
-    S.ingest_stream(spark, landing, wh_path, ckpt, max_files=1)
+    for part in slice_frames(responses, 3):
+        land(part, landing)
+        S.ingest_stream(spark, landing, wh_path, ckpt)
     streamed = Warehouse(spark, wh_path)
 
     for table in OUTPUT_TABLES:
         a, b = batch_wh.read(table), streamed.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
-    assert streamed.read("reviews").count() == 1
+    assert [r["name"] for r in streamed.read("reviews").collect()] == ["New"]
     pct = streamed.read("achievements").collect()[0]["global_unlock_pct"]
     assert pct == 4.5
