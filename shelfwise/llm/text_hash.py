@@ -6,6 +6,8 @@ wide and equal on every machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,6 +56,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def in_pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``PIECE`` bytes of text, a longer row alone."""
+    ends = utf8(batch.column(column))[1][1:]
+    i = 0
+    while i < len(ends):
+        done = ends[i - 1] if i else 0
+        j = max(i + 1, int(np.searchsorted(ends, done + PIECE, "right")))
+        yield batch.slice(i, j - i)
+        i = j
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts and ends; a row's end also ends a word."""
     edge = np.zeros(len(data) + 1, bool)
