@@ -86,7 +86,7 @@ def _windows(key: str, bits: pa.Array | None):
     present = None if bits is None else np.frombuffer(bits, np.uint8)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in text_hash.in_pieces(whole, "text")):
+        for batch in text_hash.all_pieces(batches, "text"):
             words, values, begin = template(batch.column("text"))
             n = max(0, len(words) - WIDTH + 1)
             hashes, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)

@@ -74,7 +74,7 @@ def distinct_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_hash.all_pieces(batches, "text"):
         values, begin = distinct_shingles(batch.column("text"))
         sizes = np.diff(begin)
         full = np.flatnonzero(sizes)
@@ -99,7 +99,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_hash.all_pieces(batches, "text"):
         values, begin = distinct_shingles(batch.column("text"))
         yield pa.RecordBatch.from_arrays([
             batch.column("node"), batch.column("cluster"), batch.column("blocks"),

@@ -6,7 +6,7 @@ wide and equal on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,12 @@ def in_pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         i = j
 
 
+def all_pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The slices of :func:`in_pieces` of every batch in turn."""
+    for batch in batches:
+        yield from in_pieces(batch, column)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts and ends; a row's end also ends a word."""
     edge = np.zeros(len(data) + 1, bool)
