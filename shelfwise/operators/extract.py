@@ -130,6 +130,12 @@ def details_payloads(responses: DataFrame) -> DataFrame:
                     (F.col("seq") == F.col("_first")).alias("first")))
 
 
+def valid_payloads(responses: DataFrame) -> DataFrame:
+    """Every valid details payload, in the columns of :func:`first_details`."""
+    return (details_envelopes(responses).where("valid").drop("problem", "valid")
+            .withColumnRenamed("app_id", "requested_id"))
+
+
 def first_details(responses: DataFrame) -> DataFrame:
     """Per requested app, its first valid details payload (by ``seq``).
 
@@ -157,18 +163,24 @@ def details_record(first: DataFrame) -> DataFrame:
 
 def details_table(first: DataFrame) -> DataFrame:
     """Details rows of payloads that pass validation; keyed by the payload's own id."""
-    return details_record(first).where("d_ok").select(
-        *[F.col(f"d_{f.name}").alias(f.name) for f in DETAILS_FIELDS],
+    return details_rows(first).drop("seq")
+
+
+def details_rows(payloads: DataFrame) -> DataFrame:
+    """The rows of :func:`details_table` with the ``seq`` of their response."""
+    return details_record(payloads).where("d_ok").select(
+        "seq", *[F.col(f"d_{f.name}").alias(f.name) for f in DETAILS_FIELDS],
         F.col("fetched_at").alias("collection_date"))
 
 
-def child_elements(first: DataFrame, table: str) -> DataFrame:
+def child_elements(first: DataFrame, table: str, whole: str = "requested_id") -> DataFrame:
     """The checked list elements of one child table of the first payloads.
 
     One row per element: ``requested_id, seq, fetched_at, pos``, the element's
     ``x_ok`` / ``x_reason`` / typed fields, and ``all_ok``, which is false for
     every element of a payload with any invalid element. The window runs on the
     payloads' existing partitioning by ``requested_id``, so it adds no shuffle.
+    With several payloads per app, ``whole="seq"`` judges each response by itself.
     """
     _, key, spec, falsy = next(c for c in CHILD_LISTS if c[0] == table)
     scalar = isinstance(spec, Field)
@@ -181,8 +193,8 @@ def child_elements(first: DataFrame, table: str) -> DataFrame:
         "requested_id", "seq", "fetched_at", "status",
         F.posexplode(J.as_array(F.col("raw"))).alias("pos", "e"))
     checked = validate_frame(rows, "e", [spec] if scalar else spec, "x_", scalar=scalar)
-    whole = Window.partitionBy("requested_id")
-    return checked.withColumn("all_ok", F.min(F.col("x_ok")).over(whole)).drop("e")
+    together = Window.partitionBy(whole)
+    return checked.withColumn("all_ok", F.min(F.col("x_ok")).over(together)).drop("e")
 
 
 def child_table(first: DataFrame, table: str, elements: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ UNIT_COLUMNS = ["units_sold_lowerbound", "units_sold", "units_sold_upperbound"]
 REVENUE_COLUMNS = ["revenue_lowerbound", "revenue", "revenue_upperbound"]
 
 
-def _unit_bands(df: DataFrame, multiplier: int, tolerance: int) -> DataFrame:
+def unit_bands(df: DataFrame, multiplier: int = MULTIPLIER, tolerance: int = TOLERANCE) -> DataFrame:
+    """Add the units sold that ``total_reviews`` stand for, with their lower and upper bound."""
     factors = [multiplier - tolerance, multiplier, multiplier + tolerance]
     return df.withColumns({
         name: F.col("total_reviews") * F.lit(factor).cast("long")
@@ -47,7 +48,7 @@ def estimate_units(reviews: DataFrame, details: DataFrame,
     """
     games = games_only(details).select("app_id")
     units = reviews.select("app_id", "name", "total_reviews").join(games, "app_id")
-    return _unit_bands(units, multiplier, tolerance)
+    return unit_bands(units, multiplier, tolerance)
 
 
 def estimate_revenue(units: DataFrame, prices: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def revenue_estimates_deduped(reviews: DataFrame, details: DataFrame, prices: Da
     latest_price = pick_per_key(
         prices, "app_id", [F.col("collection_date"), -F.col("initial")],
         ["initial"], last=True)
-    units = _unit_bands(games.join(best_reviews, "app_id"), multiplier, tolerance)
+    units = unit_bands(games.join(best_reviews, "app_id"), multiplier, tolerance)
     priced = units.join(list_price(latest_price), "app_id", "left")
     return _revenue_bands(priced).select(
         "app_id", "total_reviews", *UNIT_COLUMNS, "initial_price", *REVENUE_COLUMNS)

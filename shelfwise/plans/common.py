@@ -41,7 +41,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def publish(spark: SparkSession, df: DataFrame, name: str, out: str | None = None,
             fmt: str = "parquet") -> DataFrame:
-    """Write a result table (overwriting) and return it read back from storage.
+    """Write a new result table and return it read back from storage.
+
+    A table that is already at ``out`` is an error and stays as it is.
 
     Reading the written table back cuts the lineage, so later steps and retries
     start from stored data instead of recomputing the job.
@@ -50,5 +52,5 @@ def publish(spark: SparkSession, df: DataFrame, name: str, out: str | None = Non
     if fmt == "csv":
         write_csv_table(df, path)
         return df
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -377,7 +377,7 @@ def catalogue_refresh(spark: SparkSession, root: str) -> DataFrame:
     folder = wh.root + "/_tables"
     for table in ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
                   "achievements", "rejects"]:
-        wh.read(table).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+        wh.read(table).write.parquet(f"{folder}/{table}.parquet")
     counts = [(t, wh.read(t).count()) for t in
               ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
                "achievements", "rejects"]]

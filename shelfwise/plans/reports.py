@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import extract as X
 from shelfwise.operators.keys import distinct_ids, games_only, nonempty
+from shelfwise.operators.ranks import running_total
+from shelfwise.operators.revenue import revenue_estimates_deduped
 from shelfwise.plans.common import FLAT_TABLES, catalogue
 
 
@@ -57,6 +59,34 @@ def review_score_mix(spark: SparkSession, root: str) -> DataFrame:
     return bands.withColumn("share", F.col("games") / F.sum("games").over(Window.partitionBy("genre")))
 
 
+def tag_pair_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of tags, the games that carry both and what they typically earn.
+
+    Medians are exact. They are read off one global order of pairs and revenues, which is
+    sorted by ranges, so a pair of very common tags is never held by one task.
+    """
+    t = catalogue(spark, root, "tags", "reviews", "details", "prices")
+    earning = (revenue_estimates_deduped(t["reviews"], t["details"], t["prices"])
+               .where("revenue is not null").select("app_id", "revenue"))
+    tags = t["tags"].where(nonempty("tag_name")).select("app_id", "tag_name").distinct()
+    pair = ["tag_a", "tag_b"]
+    both = (tags.join(earning, "app_id").withColumnRenamed("tag_name", "tag_a")
+            .join(tags.withColumnRenamed("tag_name", "tag_b"), "app_id").where("tag_a < tag_b"))
+    counts = both.groupBy(*pair, "revenue").agg(F.count(F.lit(1)).alias("copies"))
+    placed = running_total(counts, [F.col(c) for c in (*pair, "revenue")], "copies", "before")
+    totals = placed.groupBy(*pair).agg(F.sum("copies").alias("games"), F.min("before").alias("start"),
+                                       F.max("revenue").alias("max_revenue"))
+
+    def revenue_at(rank):
+        held = F.col("start") + F.floor(rank) - F.col("before")
+        return F.max(F.when((held >= 0) & (held < F.col("copies")), F.col("revenue")))
+
+    middle = (revenue_at((F.col("games") - 1) / 2) + revenue_at(F.col("games") / 2)) / 2
+    return (placed.join(totals, pair).groupBy(*pair, "games", "max_revenue")
+            .agg(middle.alias("median_revenue"))
+            .select(*pair, "games", "median_revenue", "max_revenue"))
+
+
 def stale_apps(spark: SparkSession, root: str) -> DataFrame:
     """Apps whose registry entry changed after their details were collected."""
     t = catalogue(spark, root, "responses", "details")

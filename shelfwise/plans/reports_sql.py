@@ -1,5 +1,7 @@
 """The reports of :mod:`shelfwise.plans.reports` stated in SQL, over views named as the tables."""
 
+from shelfwise.plans.catalogue_sql import REVENUE_ESTIMATES_DEDUPED
+
 PRICE_DISCOUNT_SUMMARY = """
 WITH ranked AS (
   SELECT currency, CAST(collection_date AS DATE) AS day, discount_percent, final, initial,
@@ -29,6 +31,16 @@ SELECT *, games / sum(games) OVER (PARTITION BY genre) AS share FROM bands
 """
 
 
+TAG_PAIR_REVENUE = f"""
+WITH earning AS (SELECT app_id, revenue FROM ({REVENUE_ESTIMATES_DEDUPED}) WHERE revenue IS NOT NULL),
+labels AS (SELECT DISTINCT app_id, tag_name FROM tags WHERE tag_name <> '')
+SELECT a.tag_name AS tag_a, b.tag_name AS tag_b, count(*) AS games,
+       median(revenue) AS median_revenue, max(revenue) AS max_revenue
+FROM labels a JOIN labels b ON a.app_id = b.app_id AND a.tag_name < b.tag_name
+JOIN earning e ON e.app_id = a.app_id GROUP BY ALL
+"""
+
+
 def _integrity(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,

@@ -110,13 +110,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV table that :func:`read_csv_table` reads back value for value.
+    """Write a new CSV table that :func:`read_csv_table` reads back value for value.
 
     Text that looks like the null marker gets one more backslash, which reading removes.
     """
     texts = {f.name: F.regexp_replace(F.col(f"`{f.name}`"), r"^(\\+N)\z", r"\\$1")
              for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    df.withColumns(texts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.withColumns(texts).write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -20,7 +20,8 @@ from tests.compare import assert_same_rows, duck
     (R.price_discount_summary, Q.PRICE_DISCOUNT_SUMMARY),
     (R.review_score_mix, Q.REVIEW_SCORE_MIX),
     (R.catalogue_integrity, Q.CATALOGUE_INTEGRITY),
-], ids=["discounts", "scores", "integrity"])
+    (R.tag_pair_revenue, Q.TAG_PAIR_REVENUE),
+], ids=["discounts", "scores", "integrity", "tag_pairs"])
 def test_report_matches_sql(spark, data_dir, tables, job, sql):
     folder = os.path.join(data_dir, tables)
     if not os.path.isdir(folder):
