@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import text_hash
-from shelfwise.llm.common import free_name, stored, table, text_key
+from shelfwise.llm.common import SPACE_CHARS, free_name, stored, table, text_key
 from shelfwise.llm.components import components
 
 BANDS, ROWS = 32, 5
@@ -145,7 +145,10 @@ def _link_blocks(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every document."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``root`` of every document.
+
+    ``root`` tells classes apart also where ids are null or repeat; it is null without words.
+    """
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(keyed.mapInArrow(
@@ -183,11 +186,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = (nodes.select("set_key", "node", "least_id").join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     ids = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = classes.join(ids, "root").select("set_key", "component_id")
+    named = classes.join(ids, "root").select("set_key", "component_id", "root")
     return (signed.drop("bands").join(named, "set_key", "left")
             .select("doc_id", "text_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+                    .otherwise(F.col("doc_id")).alias("component_id"), "root"))
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,16 +203,21 @@ def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class, and every document without words.
 
-    Rows that repeat the kept id are settled by text, then by being equal: one stays.
+    Rows of a class that repeat the kept id are settled by text, then by being equal: one
+    stays. Rows without words count as one document only if they share an id and a text.
     """
     found = near_duplicate_classes(docs)
-    key = free_name(docs, "row_key")
+    key, apart = free_name(docs, "row_key"), free_name(docs, "row_apart")
+    wordless = F.when(F.col("root").isNull(), F.col("text_key"))
     chosen = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("component_id", "doc_id").agg(F.min("text_key").alias("text_key"))
+              .groupBy("root", "doc_id", wordless.alias("wordless"))
+              .agg(F.min("text_key").alias("text_key"))
               .select(F.xxhash64("doc_id", "text_key").alias(key), "doc_id", "text_key"))
     chosen = chosen.toDF(key, "kept_id", "kept_text")
     mine = text_key(F.col("text"))
     keyed = docs.withColumn(key, F.xxhash64("doc_id", mine))
+    unnamed = F.col("doc_id").isNull() & (F.coalesce(F.btrim("text", F.lit(SPACE_CHARS)), F.lit("")) == "")
     return (keyed.join(chosen, (keyed[key] == chosen[key]) & keyed["doc_id"].eqNullSafe(
         chosen["kept_id"]) & (mine == chosen["kept_text"]), "left_semi")
-            .dropDuplicates([key, "doc_id", "text"]).drop(key))
+            .withColumn(apart, F.when(unnamed, F.monotonically_increasing_id()))
+            .dropDuplicates([key, "doc_id", "text", apart]).drop(key, apart))

@@ -54,6 +54,16 @@ def test_one_of_each_class_stays_with_its_columns(docs):
     assert sorted(r[0] for r in kept.select("doc_id").collect() if r[0]) == [1, 5, 6, 7, 8, 9, 10, 11, 13]
 
 
+def test_classes_without_or_with_repeated_ids_each_keep_a_document(spark):
+    texts = [" ".join(prose(seed)) for seed in range(20, 26)]
+    near = " ".join(changed(prose(20), 30))
+    rows = [(None, t) for t in [*texts[:3], texts[0], near, "", "", None]] + [(5, t) for t in texts[3:]]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = [r["text"] for r in kept]
+    assert len(found) == 9 and set(found) >= {*texts[1:], "", None}
+    assert (texts[0] in found) != (near in found)
+
+
 def test_a_chain_of_changes_is_one_class(spark):
     words, rows = prose(9, 200), []
     for i in range(12):
