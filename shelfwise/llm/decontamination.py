@@ -7,7 +7,8 @@ count when their placeholders agree: each value of the item stands for one value
 the document and the other way round. A document holds an item when half of the
 item's windows or more are found so.
 
-Items that share their whole template are compared once, under the smallest item id.
+Items that share their whole template, and have equal values in the same places, are
+compared once; a document that holds one holds them all and gets a row for each.
 An item of fewer than 8 words is too short to tell from chance and matches nothing;
 null and empty texts hold nothing. Equal texts get equal results.
 """
@@ -81,13 +82,29 @@ def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kind > 0, kind, words), np.where(kind > 0, words, np.uint64(0)), begin
 
 
+def first_places(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """For each placeholder, the word of its row, counted from 1, where its value first stands."""
+    row = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    order = np.lexsort((values, row))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(row[order]) != 0) | (values[order][1:] != values[order][:-1])
+    first = np.zeros(len(order), np.int64)
+    first[order] = order[new][np.cumsum(new) - 1]
+    return np.where(values > 0, first - begin[row] + 1, 0).astype(np.uint64)
+
+
 def _windows(key: str, bits: pa.Array | None):
-    """Template windows of each row; with ``bits``, only those the filter lets pass."""
+    """Template windows of each row; with ``bits``, only those the filter lets pass.
+
+    Without it the slots tell which values of the row are equal, not what they are.
+    """
     present = None if bits is None else np.frombuffer(bits, np.uint8)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_hash.all_pieces(batches, "text"):
             words, values, begin = template(batch.column("text"))
+            if present is None:
+                values = first_places(values, begin)
             n = max(0, len(words) - WIDTH + 1)
             hashes, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
             for k in range(WIDTH):
@@ -120,18 +137,21 @@ def _filter_bits(windows: DataFrame) -> np.ndarray:
     return bits
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``text_key``, ``item_id`` and ``share`` for each benchmark item a text holds."""
+def _group_matches(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``text_key``, ``first_id`` and ``share`` for each group of like items a text holds,
+    and the ``item_id`` of every item with the ``first_id`` of its group."""
     spark = docs.sparkSession
     kind = benchmark.schema["item_id"].dataType.simpleString()
     windows = "at long, window long, slots array<long>"
     every = (benchmark.select("item_id", "text").mapInArrow(
         _windows("item_id", None), f"item_id {kind}, {windows}").where("item_id is not null"))
     whole = every.groupBy("item_id").agg(
-        F.count("*").alias("windows"), F.sum(F.xxhash64("at", "window").cast("decimal(38,0)")).alias("whole"))
-    items = every.join(whole.groupBy("whole", "windows").agg(F.min("item_id").alias("item_id")),
-                       "item_id").select("item_id", "windows", "window", F.col("at").alias("item_at"),
-                                         F.col("slots").alias("item_slots"))
+        F.count("*").alias("windows"),
+        F.sum(F.xxhash64("at", "window", "slots").cast("decimal(38,0)")).alias("whole"))
+    firsts = whole.groupBy("whole", "windows").agg(F.min("item_id").alias("first_id"))
+    groups = whole.join(firsts, ["whole", "windows"]).select("item_id", "first_id")
+    items = every.join(firsts, F.col("item_id") == F.col("first_id")).select(
+        "first_id", "windows", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     bits = spark.sparkContext.broadcast(_filter_bits(items))
 
     def passing(batches):
@@ -141,15 +161,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .mapInArrow(passing, f"text_key binary, {windows}"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     along = (found.join(items, "window")
-             .groupBy("text_key", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("offset"))
+             .groupBy("text_key", "first_id", "windows", (F.col("at") - F.col("item_at")).alias("offset"))
              .agg(F.collect_set("item_at").alias("places"),
                   F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     one_to_one = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
                   & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
-    return (along.where(one_to_one).select("text_key", "item_id", "windows", F.explode("places"))
-            .distinct().groupBy("text_key", "item_id", "windows").count()
-            .select("text_key", "item_id", (F.col("count") / F.col("windows")).alias("share"))
+    held = (along.where(one_to_one).select("text_key", "first_id", "windows", F.explode("places"))
+            .distinct().groupBy("text_key", "first_id", "windows").count()
+            .select("text_key", "first_id", (F.col("count") / F.col("windows")).alias("share"))
             .where(F.col("share") >= LEAST_SHARE))
+    return held, groups
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``text_key``, ``item_id`` and ``share`` for each benchmark item a text holds."""
+    held, groups = _group_matches(docs, benchmark)
+    return held.join(groups, "first_id").select("text_key", "item_id", "share")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,5 +190,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
     key = free_name(docs, "benchmark_key")
-    held = benchmark_matches(docs, benchmark).select(F.col("text_key").alias(key)).distinct()
+    held = _group_matches(docs, benchmark)[0].select(F.col("text_key").alias(key)).distinct()
     return docs.withColumn(key, text_key(F.col("text"))).join(held, key, "left_anti").drop(key)

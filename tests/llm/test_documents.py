@@ -106,6 +106,17 @@ def test_changed_numbers_and_names_do_not_hide_an_item(spark):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 6
 
 
+def test_items_of_one_template_are_all_found(spark):
+    item = "Tom has {} red apples in his bag and his sister has {} green apples in her basket at home"
+    items = [(1, item.format(3, 3)), (2, item.format(3, 4)), (3, item.format(8, 9))]
+    docs = spark.createDataFrame([(1, items[0][1]), (2, items[1][1]), (3, " ".join(prose(1)))],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, items)
+    assert sorted(r["item_id"] for r in found.collect()) == [1, 2, 3]
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "word " * 20, "en" if i % 4 else "de", "big" if i % 10 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
