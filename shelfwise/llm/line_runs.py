@@ -8,8 +8,9 @@ when the longest repeated run is covered. A suffix whose group has an earlier me
 starts a repeated run of that many lines; overlapping ones make up the maximal runs.
 
 The first copy stays, in the order of the table, and later copies of runs of 2 lines or
-more are deleted. A line that is repeated alone stays. Empty lines count as lines. A null
-text stays null, and a text that is deleted whole becomes empty.
+more are deleted. A line that is repeated alone is deleted too if it has 50 words or more or
+is its document's whole text; shorter ones, such as headings, stay. Empty lines count as
+lines. A null text stays null, and a text that is deleted whole becomes empty.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import free_name, let, stored, table
+from shelfwise.llm.common import free_name, let, stored, table, words
+
+LONG_LINE = 50
 
 
 def repeated_runs(lines: DataFrame) -> DataFrame:
@@ -41,17 +44,29 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
             return found
 
 
+def repeated_alone(lines: DataFrame) -> DataFrame:
+    """``line`` and ``length`` 1 of lines marked ``alone`` whose text occurs earlier."""
+    firsts = lines.groupBy("name").agg(F.min("line").alias("first"), F.max("line").alias("end")).where("first <> end")
+    return (lines.where("alone").select("line", "name").join(firsts, "name").where("line <> first")
+            .select("line", F.lit(1).alias("length")))
+
+
 def without_repeated_runs(docs: DataFrame) -> DataFrame:
     """The documents with later copies of line runs deleted, and ``n_deleted`` lines."""
     uid, gone = free_name(docs, "uid"), free_name(docs, "gone")
     deleted = free_name(docs, "n_deleted")
     rows = stored(docs.withColumn(uid, F.monotonically_increasing_id()), "documents")
-    hashes = F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line))
-    lines = stored(rows.select(F.col(uid).alias("uid"), hashes.alias("names"))
-                   .select("uid", F.size("names").alias("n"), F.posexplode("names").alias("at", "name"))
+    # Fewer characters cannot hold so many words, so most lines are not split.
+    hashes = F.transform(F.split("text", "\n", -1), lambda line: F.struct(
+        F.xxhash64(line).alias("name"),
+        F.when(F.length(line) >= 2 * LONG_LINE - 1, F.size(words(line)) >= LONG_LINE).otherwise(False).alias("long")))
+    whole = (F.col("n") == 1) & F.col("filled")
+    lines = stored(rows.select(F.col(uid).alias("uid"), (F.col("text") != "").alias("filled"), hashes.alias("names"))
+                   .select("uid", "filled", F.size("names").alias("n"), F.posexplode("names").alias("at", "line"))
+                   .select("uid", "n", "at", "line.name", (F.col("line.long") | whole).alias("alone"))
                    .withColumn("line", F.monotonically_increasing_id()), "lines")
     runs = repeated_runs(lines.select("line", (F.col("line") - F.col("at") + F.col("n") - 1).alias("last"),
-                                      "name"))
+                                      "name")).union(repeated_alone(lines))
     # One row per start keeps the longest run; its lines are then marked.
     longest = runs.groupBy("line").agg(F.max("length").alias("length"))
     places = (lines.join(longest, "line").select(F.col("uid").alias(uid), "at", "length")

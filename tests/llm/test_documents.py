@@ -155,6 +155,15 @@ def test_later_copies_of_line_runs_are_deleted(spark):
                      7: ("q\nr\n", 2)}
 
 
+def test_long_lines_and_whole_texts_are_deleted_when_repeated_alone(spark):
+    long, short = " ".join(prose(30, 50)), " ".join(prose(31, 49))
+    rows = [(1, f"a\n{long}\nb\n{short}"), (2, f"c\n{long}\nd\n{short}\ne"), (3, "one line"), (4, "one line"),
+            (5, "f\none line\ng"), (6, ""), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: (r["text"], r["n_deleted"]) for r in line_runs.without_repeated_runs(docs).collect()}
+    assert found == {i: (text, 0) for i, text in rows} | {2: (f"c\nd\n{short}\ne", 1), 4: ("", 1)}
+
+
 def test_shared_passages(docs, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
