@@ -54,3 +54,17 @@ def words(text: Column) -> Column:
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, which may use it many times."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lower-cased and every other character as it is.
+
+    Lower-casing everything is several times faster and gives the same unless the text
+    has capitals beyond A-Z, so only such texts are translated letter by letter.
+    """
+    other_capital = r"[^\x00-\x7F&&[\p{Lu}\p{Lt}\p{Nl}\p{So}]]"
+    return (F.when(text.rlike(other_capital), F.translate(text, _UPPER, _UPPER.lower()))
+            .otherwise(F.lower(text)))
