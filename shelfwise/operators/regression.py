@@ -1,10 +1,10 @@
 """Log-linear least squares with aliasing, VIF and collinearity pruning.
 
-The fit needs only the centered cross-product matrix of predictors and label,
-which :func:`shelfwise.operators.stats.moments` computes in one distributed
-pass. The driver then solves a p x p system (p is about a hundred), so the
-cost over rows is two scans however many models are derived from them: the
-refit after pruning reuses a sub-matrix of the same moments.
+A fit needs only the triangular factor of predictors and label, which
+:func:`shelfwise.operators.stats.factors` computes in one distributed pass. The driver
+then solves a problem of p columns and as many rows (p is about a hundred), so rows are
+scanned once however many models are derived from them: refits without some predictors
+and fits on some groups of rows start from the same factors.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from shelfwise.operators.stats import Moments, f_upper_p, t_two_sided_p
+from shelfwise.operators.stats import Factor, f_upper_p, t_two_sided_p
 
 INTERCEPT = "(Intercept)"
 # A predictor whose residual norm, after projecting out the intercept and the
 # earlier kept predictors, is below this fraction of its norm is aliased.
 ALIAS_TOLERANCE = 1e-7
+# Residuals below this fraction of the label's norm are rounding: the fit is perfect.
+PERFECT = 1e-13
 
 
 @dataclass
@@ -34,6 +36,8 @@ class Term:
 
 @dataclass
 class OlsFit:
+    """A fit and its summary figures; a figure whose formula divides by 0 is None."""
+
     terms: list[Term]
     n: int
     p: int
@@ -47,122 +51,99 @@ class OlsFit:
         return self.n - self.p
 
     @property
-    def sigma(self) -> float:
-        return math.sqrt(self.sse / self.df_residual) if self.df_residual > 0 else float("nan")
+    def sigma(self) -> float | None:
+        return math.sqrt(self.sse / self.df_residual) if self.df_residual > 0 else None
 
     @property
-    def r2(self) -> float:
-        return 1.0 - self.sse / self.sst if self.sst > 0 else float("nan")
+    def r2(self) -> float | None:
+        return 1.0 - self.sse / self.sst if self.sst > 0 else None
 
     @property
-    def adj_r2(self) -> float:
-        if self.df_residual <= 0:
-            return float("nan")
+    def adj_r2(self) -> float | None:
+        if self.df_residual <= 0 or self.r2 is None:
+            return None
         return 1.0 - (1.0 - self.r2) * (self.n - 1) / self.df_residual
 
     @property
-    def f_stat(self) -> float:
-        if self.p <= 1 or self.df_residual <= 0:
-            return float("nan")
+    def f_stat(self) -> float | None:
+        if self.p <= 1 or self.df_residual <= 0 or self.r2 in (None, 1.0):
+            return None
         return (self.r2 / (self.p - 1)) / ((1.0 - self.r2) / self.df_residual)
 
     @property
-    def f_p_value(self) -> float:
-        return f_upper_p(self.f_stat, self.p - 1, self.df_residual)
+    def f_p_value(self) -> float | None:
+        return None if self.f_stat is None else f_upper_p(self.f_stat, self.p - 1, self.df_residual)
 
     def estimates(self) -> dict[str, float]:
         return {t.term: t.estimate for t in self.terms if t.estimate is not None}
 
 
-def _sub(m: Moments, names: list[str]) -> np.ndarray:
-    idx = [m.index(n) for n in names]
-    return m.cross[np.ix_(idx, idx)]
-
-
-def non_aliased(m: Moments, predictors: list[str], tol: float = ALIAS_TOLERANCE) -> list[str]:
-    """Predictors that are neither constant nor a combination of earlier ones."""
+def _basis(f: Factor, predictors: list[str], tol: float) -> tuple[list[str], np.ndarray]:
+    """The non-aliased predictors and an orthonormal basis of their centred columns."""
     kept: list[str] = []
+    basis = np.zeros((len(f.r), 0))
     for name in predictors:
-        j = m.index(name)
-        sjj = m.cross[j, j]
-        norm2 = sjj + m.n * m.mean[j] ** 2
-        if norm2 <= 0:
-            continue
-        if kept:
-            idx = [m.index(k) for k in kept]
-            s = m.cross[idx, j]
-            skk = m.cross[np.ix_(idx, idx)]
-            coef = np.linalg.solve(skk, s)
-            resid = sjj - s @ coef
-        else:
-            resid = sjj
-        if resid > (tol ** 2) * norm2 * 1e4 and resid > 0:
+        column = f.r[:, f.index(name)]
+        rest = column
+        # The second projection removes what rounding left of the first.
+        for _ in range(2):
+            rest = rest - basis @ (basis.T @ rest)
+        size = np.linalg.norm(rest)
+        if size > tol * math.hypot(np.linalg.norm(column), math.sqrt(f.n) * f.mean[f.index(name)]):
             kept.append(name)
-    return kept
+            basis = np.column_stack([basis, rest / size])
+    return kept, basis
 
 
-def fit_ols(m: Moments, label: str, predictors: list[str],
-            positions: dict[str, int]) -> OlsFit:
-    """Least squares of ``label`` on ``predictors`` with an intercept."""
-    kept = non_aliased(m, predictors)
-    aliased = [p for p in predictors if p not in kept]
-    y = m.index(label)
-    syy = float(m.cross[y, y])
-    n = m.n
-    k = len(kept)
-    p = k + 1
-    if k:
-        idx = [m.index(c) for c in kept]
-        skk = m.cross[np.ix_(idx, idx)]
-        sky = m.cross[idx, y]
-        inv = np.linalg.inv(skk)
-        beta = inv @ sky
-        sse = max(syy - float(beta @ sky), 0.0)
-        means = m.mean[idx]
-    else:
-        inv = np.zeros((0, 0))
-        beta = np.zeros(0)
-        sse = syy
-        means = np.zeros(0)
-    intercept = float(m.mean[y] - means @ beta)
-    df = n - p
-    sigma2 = sse / df if df > 0 else float("nan")
-    var_b = sigma2 * np.diag(inv) if k else np.zeros(0)
-    var_i = sigma2 * (1.0 / n + float(means @ inv @ means)) if n else float("nan")
-
-    def term(name, position, est, var):
-        se = math.sqrt(var) if var is not None and var >= 0 and not math.isnan(var) else None
-        t = est / se if se not in (None, 0.0) else None
-        pv = t_two_sided_p(t, df) if t is not None else None
-        return Term(name, position, est, se, t, pv)
-
-    terms = [term(INTERCEPT, 0, intercept, var_i)]
-    est = dict(zip(kept, beta.tolist()))
-    var = dict(zip(kept, var_b.tolist()))
-    for name in predictors:
-        if name in est:
-            terms.append(term(name, positions[name], est[name], var[name]))
-        else:
-            terms.append(Term(name, positions[name], None, None, None, None))
-    return OlsFit(terms, n, p, sse, syy, kept, aliased)
-
+def non_aliased(f: Factor, predictors: list[str], tol: float = ALIAS_TOLERANCE) -> list[str]:
+    """Predictors that are neither constant nor a combination of earlier ones."""
+    return _basis(f, predictors, tol)[0]
 
-def vif(m: Moments, predictors: list[str]) -> dict[str, float]:
-    """Variance inflation factors: the diagonal of the inverse correlation matrix.
 
-    Equals 1 / (1 - R^2) of regressing each predictor on the others with an
-    intercept.
+def fit_ols(f: Factor, label: str, predictors: list[str],
+            positions: dict[str, int]) -> OlsFit:
+    """Least squares of ``label`` on ``predictors`` with an intercept."""
+    kept, basis = _basis(f, predictors, ALIAS_TOLERANCE)
+    y = f.r[:, f.index(label)]
+    sst = 0.0 if _constant(f, f.index(label)) else float(y @ y)
+    along = basis.T @ y
+    rest = y - basis @ along
+    sse = float(rest @ rest)
+    if sse <= PERFECT ** 2 * sst:
+        sse = 0.0
+    inverse = np.linalg.inv(np.triu(basis.T @ f.columns(kept)))
+    beta = inverse @ along
+    means = f.mean[[f.index(c) for c in kept]]
+    df = f.n - len(kept) - 1
+    sigma2 = sse / df if df > 0 else None
+
+    def term(name: str, estimate: float, spread: float) -> Term:
+        se = None if sigma2 is None else math.sqrt(sigma2 * spread)
+        t = estimate / se if se else None
+        return Term(name, positions.get(name, 0), estimate, se, t,
+                    None if t is None else t_two_sided_p(t, df))
+
+    intercept = float(f.mean[f.index(label)] - means @ beta)
+    found = {name: term(name, float(b), float(row @ row)) for name, b, row in zip(kept, beta, inverse)}
+    terms = [term(INTERCEPT, intercept, 1.0 / f.n + float(np.sum((means @ inverse) ** 2)) if f.n else 0.0)]
+    terms += [found.get(name) or Term(name, positions[name], None, None, None, None) for name in predictors]
+    return OlsFit(terms, f.n, len(kept) + 1, sse, sst, kept, [p for p in predictors if p not in found])
+
+
+def vif(f: Factor, predictors: list[str]) -> dict[str, float]:
+    """Variance inflation factors of non-aliased predictors.
+
+    The diagonal of the inverse correlation matrix, which equals 1 / (1 - R^2) of
+    regressing each predictor on the others with an intercept.
     """
     if not predictors:
         return {}
-    s = _sub(m, predictors)
-    d = np.sqrt(np.diag(s))
-    corr = s / np.outer(d, d)
-    inv = np.linalg.inv(corr)
-    return {name: float(v) for name, v in zip(predictors, np.diag(inv))}
+    columns = f.columns(predictors)
+    inverse = np.linalg.inv(np.linalg.qr(columns / np.linalg.norm(columns, axis=0), mode="r"))
+    return {name: float(row @ row) for name, row in zip(predictors, inverse)}
 
 
-def correlations(m: Moments, names: list[str], digits: int = 3) -> list[tuple[str, str, float | None]]:
+def correlations(f: Factor, names: list[str], digits: int = 3) -> list[tuple[str, str, float | None]]:
     """Pearson r for every ordered pair of ``names``, rounded half to even.
 
     Null when either column is constant.
@@ -170,20 +151,20 @@ def correlations(m: Moments, names: list[str], digits: int = 3) -> list[tuple[st
     out = []
     for a in names:
         for b in names:
-            i, j = m.index(a), m.index(b)
-            sii, sjj = m.cross[i, i], m.cross[j, j]
-            if _constant(m, i) or _constant(m, j):
+            i, j = f.index(a), f.index(b)
+            if _constant(f, i) or _constant(f, j):
                 out.append((a, b, None))
                 continue
-            r = float(m.cross[i, j] / math.sqrt(sii * sjj))
+            x, y = f.r[:, i], f.r[:, j]
+            r = float(x @ y / math.sqrt((x @ x) * (y @ y)))
             r = max(-1.0, min(1.0, r))
             out.append((a, b, round(r, digits)))
     return out
 
 
-def _constant(m: Moments, i: int) -> bool:
-    scale = max(1.0, float(m.mean[i]) ** 2) * max(m.n, 1)
-    return m.cross[i, i] <= 1e-24 * scale
+def _constant(f: Factor, i: int) -> bool:
+    scale = max(1.0, float(f.mean[i]) ** 2) * max(f.n, 1)
+    return f.r[:, i] @ f.r[:, i] <= 1e-24 * scale
 
 
 def name_order(name: str) -> tuple[str, str]:

@@ -1,4 +1,4 @@
-"""Distributed moments, exact quantiles, and Student t / F tail probabilities.
+"""Distributed triangular factors, exact quantiles, and Student t / F tail probabilities.
 
 Passes over rows run on executors; only summaries whose size depends on the
 number of columns (never on the number of rows) reach the driver.
@@ -7,71 +7,110 @@ number of columns (never on the number of rows) reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ranks import running_total
 
 
+# Factors one task merges at a time; bounds its memory, and what reaches the driver.
+FAN_IN = 32
+
+
 @dataclass
-class Moments:
-    """Row count, column means and the centered cross-product matrix."""
+class Factor:
+    """What a least-squares fit needs to know of its rows, in the space of one small matrix.
+
+    ``r`` is the triangular factor of the centred columns: ``r' r`` are their cross
+    products. Working on ``r`` itself keeps the digits that cross products lose when
+    columns are nearly collinear.
+    """
 
     n: int
     names: list[str]
     mean: np.ndarray
-    cross: np.ndarray   # sum over rows of (x - mean)(x - mean)'
+    r: np.ndarray
 
     def index(self, name: str) -> int:
         return self.names.index(name)
 
+    def columns(self, names: list[str]) -> np.ndarray:
+        return self.r[:, [self.index(n) for n in names]]
+
+
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """The triangular factor of rows given in parts, each of them rows or a factor of rows."""
+    return np.linalg.qr(np.concatenate(parts), mode="r")
+
+
+def _factor(names: list[str], parts: list[tuple[int, np.ndarray]]) -> Factor:
+    """The factor of the rows behind ``parts``: row counts and factors with a leading 1."""
+    k = len(names)
+    n = sum(rows for rows, _ in parts)
+    if not n:
+        return Factor(0, list(names), np.zeros(k), np.zeros((k, k)))
+    whole = np.zeros((k + 1, k + 1))
+    merged = _merged([r for _, r in parts])
+    whole[:len(merged)] = merged
+    return Factor(n, list(names), whole[0, 1:] / whole[0, 0], whole[1:, 1:])
+
+
+@dataclass
+class Factors:
+    """The factors of several groups of rows, which combine without rereading any row."""
+
+    names: list[str]
+    parts: dict[int, list[tuple[int, np.ndarray]]]
+
+    def of(self, *groups: int) -> Factor:
+        """The factor of all rows of the given groups."""
+        return _factor(self.names, [part for g in groups for part in self.parts.get(g, [])])
+
 
-def moments(df: DataFrame, columns: list[str]) -> Moments:
-    """Means and centered cross products of ``columns`` in two passes.
+def factors(df: DataFrame, columns: list[str], group: Column | None = None) -> Factors:
+    """Triangular factors of ``columns`` per value of the integer ``group``, in one pass.
 
-    Pass one computes the means with one aggregate. Pass two computes, per
-    partition with NumPy, the cross products of the centered values; the
-    partition summaries (k x k each) are summed with a grouped aggregate.
+    Every task reduces its rows to one factor per group. Factors are merged in a tree, so
+    that no task and not the driver either holds more than ``FAN_IN`` of them per group.
     """
-    k = len(columns)
-    data = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
-    first = data.agg(F.count(F.lit(1)).alias("n"),
-                     *[F.avg(f"x{i}").alias(f"m{i}") for i in range(k)]).collect()[0]
-    n = int(first["n"])
-    mean = np.array([first[f"m{i}"] or 0.0 for i in range(k)], dtype=float)
-    if n == 0:
-        return Moments(0, list(columns), mean, np.zeros((k, k)))
-    shift = mean.tolist()
-
-    def partition_cross(batches):
-        import pandas as pd
-        acc = np.zeros((k, k))
-        total = np.zeros(k)
-        rows = 0
-        for pdf in batches:
-            z = pdf.to_numpy(dtype=float) - np.asarray(shift)
-            acc += z.T @ z
-            total += z.sum(axis=0)
-            rows += len(z)
-        if rows:
-            # Correct for the residual error of the shift, keeping sums exact.
-            flat = np.concatenate([acc.ravel(), total, [rows]])
-            yield pd.DataFrame({"pos": np.arange(flat.size, dtype=np.int64), "v": flat})
-
-    parts = data.mapInPandas(partition_cross, "pos long, v double")
-    summed = parts.groupBy("pos").agg(F.sum("v").alias("v")).collect()
-    flat = np.zeros(k * k + k + 1)
-    for r in summed:
-        flat[r["pos"]] = r["v"]
-    acc = flat[:k * k].reshape(k, k)
-    total = flat[k * k:k * k + k]
-    rows = flat[-1]
-    drift = total / rows
-    cross = acc - rows * np.outer(drift, drift)
-    return Moments(n, list(columns), mean + drift, (cross + cross.T) / 2.0)
+    k = len(columns) + 1
+    data = df.select((F.lit(0) if group is None else group).cast("int").alias("grp"),
+                     *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
+    schema = "grp int, part int, n long, factor array<double>"
+
+    def row(grp: int, part: int, n: int, factor: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"grp": [grp], "part": [part], "n": [n], "factor": [factor.ravel()]})
+
+    def of_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for grp, rows in batch.groupby("grp"):
+                values = rows.to_numpy(float)
+                values[:, 0] = 1.0
+                n, factor = held.get(grp, (0, np.zeros((0, k))))
+                held[grp] = n + len(values), _merged([factor, values])
+        for grp, (n, factor) in held.items():
+            yield row(grp, TaskContext.get().partitionId(), n, factor)
+
+    def of_factors(rows: pd.DataFrame) -> pd.DataFrame:
+        return row(rows["grp"].iloc[0], rows["part"].min() // FAN_IN, rows["n"].sum(),
+                   _merged([np.reshape(f, (-1, k)) for f in rows["factor"]]))
+
+    parts = data.mapInPandas(of_rows, schema)
+    width = data.rdd.getNumPartitions()
+    while width > FAN_IN:
+        parts = parts.groupBy("grp", F.floor(F.col("part") / FAN_IN)).applyInPandas(of_factors, schema)
+        width = -(-width // FAN_IN)
+    out: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for r in parts.collect():
+        out.setdefault(r["grp"], []).append((r["n"], np.reshape(r["factor"], (-1, k))))
+    return Factors(list(columns), out)
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:

@@ -50,3 +50,18 @@ def test_model_jobs_laws(spark, small):
     pred = M.predict_units(spark, small).collect()
     assert all(r["units_sold_lowerbound"] <= r["units_sold"] <= r["units_sold_upperbound"]
                and r["predicted_reviews"] >= 0 for r in pred)
+
+
+def test_refit_report_and_cross_validation(spark, small, tmp_path):
+    out = str(tmp_path / "refit")
+    terms = M.refit_coefficients(spark, small, out).collect()
+    written = spark.read.parquet(f"{out}/coefficients")
+    assert written.columns == ["term", "estimate"]
+    assert {(r["term"], r["estimate"]) for r in terms} == {tuple(r) for r in written.collect()}
+    stats = spark.read.parquet(f"{out}/statistics").first()
+    kept = {r["term"] for r in terms if r["estimate"] is not None} - {"(Intercept)"}
+    assert stats["p"] == len(kept) + 1
+    assert {r["predictor"] for r in spark.read.parquet(f"{out}/vif").collect()} == kept
+    folds = M.model_cross_validation(spark, small).collect()
+    assert sum(r["test_rows"] for r in folds) == stats["n"]
+    assert all(r["train_rows"] + r["test_rows"] == stats["n"] for r in folds)
