@@ -26,8 +26,6 @@ from shelfwise.llm.common import ascii_lower, stored, table
 MIN_DOCS = 10
 TOP_TERMS = 10
 NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-# Between language and term; no term holds it.
-MARK = "\x00"
 # Terms whose shares one task compares at once; bounds its memory for any vocabulary.
 BLOCK = 1024
 
@@ -39,28 +37,26 @@ def source_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame,
     holds; the second has ``lang``, ``place`` and ``term``.
     """
     spark = docs.sparkSession
-    lang = F.coalesce("lang", F.lit(""))
-    terms = F.split(ascii_lower(F.coalesce("text", F.lit(""))), NO_TERM)
-    # With its language in front, a term is counted and kept for each language apart,
-    # while one pass serves all of them.
-    bags = docs.select(F.coalesce("source", F.lit("")).alias("source"),
-                       F.transform(terms, lambda t: F.concat(lang, F.lit(MARK), t)).alias("terms"))
-    # The fit refuses an empty vocabulary; these rows hold just an empty term, dropped below.
-    blank = spark.range(min_docs).select(F.array(F.lit(MARK)).alias("terms"))
+    bags = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
+                       F.split(ascii_lower(F.coalesce("text", F.lit(""))), NO_TERM).alias("terms"))
+    # A term that enough documents of one language hold is held by as many in all, so one
+    # fit has the vocabularies of all languages; documents are counted per language below.
+    # The fit refuses an empty vocabulary: these rows add an empty term, which is no term.
+    blank = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs,
                             vocabSize=2**31 - 1).fit(bags.select("terms").union(blank))
     names = pa.array(model.vocabulary, pa.string())
-    kept = stored(spark.createDataFrame(pa.table({"place": pa.array(range(len(names)), pa.int32()), "name": names}))
-                  .select("place", F.substring_index("name", MARK, -1).alias("term"), "name")
-                  .where("term <> ''")
-                  .select("place", "term", F.expr("left(name, length(name) - length(term) - 1)").alias("lang")),
-                  "terms")
+    vocabulary = spark.createDataFrame(
+        pa.table({"place": pa.array(range(len(names)), pa.int32()), "term": names})).where("term <> ''")
     vector = F.unwrap_udt("vector")
-    entries = (model.transform(bags).select("source", F.arrays_zip(vector["indices"].alias("place"),
-                                                                   vector["values"].alias("n")).alias("entries"))
-               .select("source", F.inline("entries")))
-    sums = entries.groupBy("source", "place").agg(F.sum(F.col("n").cast("long")).alias("n"))
-    return stored(sums.join(kept.select("place", "lang"), "place"), "source-counts"), kept
+    # Not inline(): Spark would look for empty vectors first and so build every vector twice.
+    entries = model.transform(bags).select("lang", "source", F.inline_outer(
+        F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
+    sums = stored(entries.where("place is not null").groupBy("lang", "source", "place")
+                  .agg(F.sum(F.col("n").cast("long")).alias("n"), F.count("*").alias("docs")), "source-counts")
+    held = sums.groupBy("lang", "place").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+    terms = stored(held.join(vocabulary, "place").select("lang", "place", "term"), "terms")
+    return sums.drop("docs").join(terms.select("lang", "place"), ["lang", "place"], "left_semi"), terms
 
 
 def share(n: Column, total: Column, n_terms: Column) -> Column:
@@ -87,7 +83,7 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(row, kind="stable")
     row, column, shares = row[order], column[order], held["share"].to_numpy()[order]
     bounds = np.searchsorted(row, np.arange(len(sources) + 1))
-    out = []
+    values = np.zeros((len(sources), len(sources)), np.int64)
     for a in range(len(sources)):
         own = slice(bounds[a], bounds[a + 1])
         dense = np.full(len(columns), zero[a])
@@ -97,11 +93,10 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
                    + (len(columns) - (own.stop - own.start)) * _differences(zero[a], zero))
         theirs = dense[column]
         change = np.concatenate([[0], np.cumsum(_differences(theirs, shares) - _differences(theirs, zero[row]))])
-        out.append(pd.DataFrame({"source": sources[a], "item": sources,
-                                 "value": lacking + change[bounds[1:]] - change[bounds[:-1]]}))
-    out = pd.concat(out)
-    out.insert(0, "lang", rows["lang"].iloc[0])
-    return out[out["source"] != out["item"]]
+        values[a] = lacking + change[bounds[1:]] - change[bounds[:-1]]
+    one, other = np.nonzero(~np.eye(len(sources), dtype=bool))
+    return pd.DataFrame({"lang": rows["lang"].iloc[0], "source": sources[one], "item": sources[other],
+                         "value": values[one, other]})
 
 
 def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -136,11 +131,11 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_T
 
     lang_total = sources.groupBy("lang").agg(F.sum("total").alias("total"), F.first("n_terms").alias("n_terms"))
     usual = (counts.groupBy("lang", "place").agg(F.sum("n").alias("n")).join(lang_total, "lang")
-             .select("place", share(F.col("n"), F.col("total"), F.col("n_terms")).alias("usual")))
+             .select("lang", "place", share(F.col("n"), F.col("total"), F.col("n_terms")).alias("usual")))
     p, q = F.col("share"), F.col("usual")
-    marked = (used.join(usual, "place").where(p > q)
+    marked = (used.join(usual, ["lang", "place"]).where(p > q)
               .select("lang", "source", "place", F.call_function("div", (p - q) * (p - q), p + q).alias("value"))
-              .join(terms.select("place", F.col("term").alias("item")), "place"))
+              .join(terms.withColumnRenamed("term", "item"), ["lang", "place"]))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return (pairs.withColumn("rank", F.row_number().over(order)).withColumn("part", F.lit("pair"))
