@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import time
+
+import pytest
 
 from shelfwise.llm import main_text, url_rules, warc
 
@@ -50,6 +53,43 @@ def test_main_text():
         "Title & more\n\nFirst, one line\n\nSecond <p> one, with a link.\n\nItem one\n\nItem two")
 
 
+PARAGRAPH = "A paragraph of the article, long enough to count as prose, that says what it has to say in full."
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<article class='post comments-open'>", "</article>"), ("<div class='content has-sidebar'>", "</div>"),
+    ("<div class='elementor-widget-container'>", "</div>"), ("<main id=comments>", "</main>")])
+def test_no_class_word_removes_the_article(start, end):
+    page = f"<body>{start}<p>{PARAGRAPH}</p><p>Short one.</p>{end}<div class='widget-area'><p>{PARAGRAPH}</p></div>"
+    assert main_text.main_text(page) == f"{PARAGRAPH}\n\nShort one."
+
+
+def test_text_beside_the_best_container_is_kept():
+    body = f"<div>{f'<p>{PARAGRAPH}</p>' * 8}</div>"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/b>Other pages of this site</a></ul>"
+    page = f"<body><div>{menu}<p>An introduction.</p>{body}<p>To close, a last word.</p><div><a href=/>Next</a></div></div>"
+    assert main_text.main_text(page).split("\n\n") == (
+        ["An introduction."] + [PARAGRAPH] * 8 + ["To close, a last word."])
+    sections = f"<body><section>{f'<p>{PARAGRAPH}</p>' * 9}</section><section><h2>More</h2><p>A short section.</p></section>"
+    assert main_text.main_text(sections).endswith("\n\nMore\n\nA short section.")
+
+
+def test_lists_of_links_inside_the_article_are_kept():
+    links = "<ul><li><a href=/1>One source</a><li><a href=/2>Another source</a></ul>"
+    for start in ("<article>", "<div>"):
+        page = f"<body>{start}<p>{PARAGRAPH}</p><p>Sources:</p>{links}<p>{PARAGRAPH}</p>"
+        assert main_text.main_text(page).split("\n\n") == [
+            PARAGRAPH, "Sources:", "One source", "Another source", PARAGRAPH]
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.monotonic()
+    for tag in ("div", "b", "p><span", "li"):
+        page = f"<{tag}>" * 50_000 + "text" + "</i></p></table>" * 50_000
+        assert main_text.main_text(page) == "text"
+    assert time.monotonic() - start < 30
+
+
 def test_pages_without_text():
     assert [main_text.main_text(h) for h in (None, "", "<nav>Menu</nav>", "<script>x")] == [""] * 4
     assert main_text.main_text("plain text &eacute;") == "plain text é"
