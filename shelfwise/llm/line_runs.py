@@ -15,7 +15,7 @@ lines. A null text stays null, and a text that is deleted whole becomes empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import free_name, let, stored, table, words
@@ -67,13 +67,14 @@ def without_repeated_runs(docs: DataFrame) -> DataFrame:
                    .withColumn("line", F.monotonically_increasing_id()), "lines")
     runs = repeated_runs(lines.select("line", (F.col("line") - F.col("at") + F.col("n") - 1).alias("last"),
                                       "name")).union(repeated_alone(lines))
-    # One row per start keeps the longest run; its lines are then marked.
+    # Of each run only the lines past the ends of earlier ones are listed, so that every
+    # deleted line is listed once, however many runs overlap there.
     longest = runs.groupBy("line").agg(F.max("length").alias("length"))
-    places = (lines.join(longest, "line").select(F.col("uid").alias(uid), "at", "length")
-              .groupBy(uid).agg(F.array_sort(F.collect_list(F.struct("at", "length"))).alias(gone)))
-    inside = F.array_distinct(F.flatten(F.transform(
-        gone, lambda run: F.sequence(run["at"], run["at"] + run["length"] - 1))))
-    places = places.select(uid, inside.alias(gone))
+    before = Window.partitionBy("uid").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    places = (lines.join(longest, "line").select("uid", "at", (F.col("at") + F.col("length")).alias("end"))
+              .withColumn("from", F.greatest("at", F.max("end").over(before))).where("end > from")
+              .groupBy(F.col("uid").alias(uid))
+              .agg(F.flatten(F.collect_list(F.sequence("from", F.col("end") - 1))).alias(gone)))
     # The split lines are bound once; a lambda would split the text again for each line.
     shorter = let(F.split("text", "\n", -1), lambda split: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(gone)),

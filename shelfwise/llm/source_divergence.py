@@ -25,7 +25,8 @@ from shelfwise.llm.common import ascii_lower, stored, table
 
 MIN_DOCS = 10
 TOP_TERMS = 10
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What separates terms once A-Z are lower-cased: everything ASCII but a-z.
+NO_TERM = r"[\x00-\x60\x7B-\x7F]+"
 # Terms whose shares one task compares at once; bounds its memory for any vocabulary.
 BLOCK = 1024
 
@@ -61,8 +62,11 @@ def source_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame,
 
 def share(n: Column, total: Column, n_terms: Column) -> Column:
     """A term's share in billionths, smoothed by two occurrences of every term."""
-    above = F.lit(10**9).cast("decimal(10,0)") * (n + 2).cast("decimal(19,0)")
-    return F.call_function("div", above, (total + 2 * n_terms).cast("decimal(19,0)")) + 1
+    below = total + 2 * n_terms
+    exact = F.call_function("div", F.lit(10**9).cast("decimal(10,0)") * (n + 2).cast("decimal(19,0)"),
+                            below.cast("decimal(19,0)"))
+    # Up to nine billion occurrences the product fits a long, which is much faster.
+    return F.when(n < 9 * 10**9, F.call_function("div", (n + 2) * 10**9, below)).otherwise(exact) + 1
 
 
 def _differences(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -113,8 +117,8 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_T
         .distinct().join(totals, ["lang", "source"], "left").join(n_terms, "lang", "left")
         .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"),
                 F.coalesce("n_terms", F.lit(0)).alias("n_terms")), "sources")
-    used = counts.join(sources, ["lang", "source"]).select(
-        "lang", "source", "place", share(F.col("n"), F.col("total"), F.col("n_terms")).alias("share"))
+    used = stored(counts.join(sources, ["lang", "source"]).select(
+        "lang", "source", "place", share(F.col("n"), F.col("total"), F.col("n_terms")).alias("share")), "shares")
 
     block = F.floor(F.col("place") / BLOCK)
     blocks = terms.select("lang", block.alias("block")).distinct()

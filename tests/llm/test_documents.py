@@ -155,6 +155,13 @@ def test_later_copies_of_line_runs_are_deleted(spark):
                      7: ("q\nr\n", 2)}
 
 
+def test_copies_of_a_document_of_very_many_lines_are_deleted(spark):
+    text = "\n".join(f"line {i}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, text), (2, f"top\n{text}\nend")], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: (r["text"], r["n_deleted"]) for r in line_runs.without_repeated_runs(docs).collect()}
+    assert found == {1: (text, 0), 2: ("top\nend", 60_000)}
+
+
 def test_long_lines_and_whole_texts_are_deleted_when_repeated_alone(spark):
     long, short = " ".join(prose(30, 50)), " ".join(prose(31, 49))
     rows = [(1, f"a\n{long}\nb\n{short}"), (2, f"c\n{long}\nd\n{short}\ne"), (3, "one line"), (4, "one line"),
@@ -174,6 +181,32 @@ def test_shared_passages(docs, tmp_path):
     assert min(r["start"] for r in spans) >= 55 and max(r["end"] for r in spans) <= 125
 
 
+@pytest.mark.parametrize("change", ["none", "change", "insert", "remove"])
+def test_near_copies_of_passages_are_found_with_their_ends(spark, tmp_path, change):
+    rng, rows, spans = random.Random(7), [], {}
+    for i in range(60):
+        passage = prose(1000 + i, 51)
+        other, at = list(passage), rng.randrange(5, 46)
+        if change == "change":
+            other[at] = "different"
+        elif change == "insert":
+            other.insert(at, "inserted")
+        elif change == "remove":
+            del other[at]
+        for doc_id, words in [(2 * i, passage), (2 * i + 1, other)]:
+            before = rng.randrange(0, 200)
+            text = prose(5000 + doc_id, before) + words + prose(9000 + doc_id, rng.randrange(0, 200))
+            rows.append((doc_id, " ".join(text)))
+            spans[doc_id] = (before, before + len(words))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = passages.documents_sharing_passages(spark, str(tmp_path)).collect()
+    assert all(r["doc_id"] ^ 1 == r["shared_with"] for r in found)
+    assert len({r["doc_id"] for r in found}) >= (120 if change == "none" else 0.9 * 120)
+    # Only 16 bits of each hash are compared, so a word next to a passage may pass as shared.
+    exact = [r for r in found if (r["start"], r["end"]) == spans[r["doc_id"]]]
+    assert len(exact) >= 0.95 * len(found)
+
+
 def test_documents_keep_their_checksums_when_sharded(docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     want = sorted(zlib.crc32((r["text"] or "").encode()) for r in docs.collect())
