@@ -63,15 +63,6 @@ def ok_status() -> Column:
     return F.col("status") < 400
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Count each landed response once (copies share ``seq``).
-
-    This shuffles whole rows, bodies included; jobs that extract from bodies
-    use :func:`once_per_seq` on their narrow output instead.
-    """
-    return responses.dropDuplicates(["seq"])
-
-
 def once_per_seq(rows: DataFrame, *keys: str) -> DataFrame:
     """Drop copies of extracted rows of a response landed twice.
 
@@ -198,7 +189,12 @@ def child_elements(first: DataFrame, table: str, whole: str = "requested_id") ->
 
 
 def child_table(first: DataFrame, table: str, elements: DataFrame | None = None) -> DataFrame:
-    """Rows of one child table (prices, developers, ...) from first payloads.
+    """Rows of one child table (prices, developers, ...) from first payloads."""
+    return child_rows(first, table, elements).drop("seq")
+
+
+def child_rows(first: DataFrame, table: str, elements: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`child_table` with the ``seq`` of their response.
 
     Keyed by the requested id; one invalid element drops all of that app's rows
     of this table only. ``elements`` reuses an already computed
@@ -211,7 +207,7 @@ def child_table(first: DataFrame, table: str, elements: DataFrame | None = None)
     rows = elements.where("all_ok")
     return rows.select(F.col("requested_id").alias("app_id"),
                        *[F.col(f"x_{n}").alias(out_names.get(n, n)) for n in names],
-                       F.col("fetched_at").alias("collection_date"))
+                       F.col("fetched_at").alias("collection_date"), "seq")
 
 
 def game_apps(first: DataFrame) -> DataFrame:
@@ -281,12 +277,9 @@ def first_reviews(responses: DataFrame) -> DataFrame:
         "app_id", "p.*")
 
 
-def reviews_table(first: DataFrame, games: DataFrame) -> DataFrame:
-    """Review rows of confirmed games; readers add the registry's names."""
-    return (first.join(games, "app_id", "left_semi")
-            .select("app_id", "num_reviews", "review_score", "review_score_desc",
-                    "total_positive", "total_negative", "total_reviews",
-                    F.col("fetched_at").alias("collection_date_utc")))
+def reviews_rows(first: DataFrame) -> DataFrame:
+    """Review rows without names, which come from the registry."""
+    return first.withColumnRenamed("fetched_at", "collection_date_utc")
 
 
 # ---------------------------------------------------------------- players
@@ -318,9 +311,9 @@ def first_players(responses: DataFrame) -> DataFrame:
         "app_id", "p.*")
 
 
-def players_table(first: DataFrame) -> DataFrame:
+def players_rows(first: DataFrame) -> DataFrame:
     return first.where("count_ok").select("app_id", "player_count",
-                                          F.col("fetched_at").alias("collection_date"))
+                                          F.col("fetched_at").alias("collection_date"), "seq")
 
 
 def player_validation_rejects(first: DataFrame) -> DataFrame:
@@ -364,7 +357,8 @@ def tags_table(responses: DataFrame, firsts: DataFrame | None = None) -> DataFra
     """One row per ``<a class="app_tag">`` of each app's first usable tags page."""
     firsts = firsts if firsts is not None else first_pages(responses)
     pages = of_endpoint(responses, "tags").where(ok_status() & F.col("body").isNotNull())
-    pages = pages.join(firsts, ["app_id", "seq"], "left_semi")
+    # By response, not by app: an app with many pages then burdens no single task.
+    pages = pages.join(firsts.select("seq"), "seq", "left_semi")
     found = once_per_seq(extract_elements(pages, "a", "app_tag"), "pos")
     return found.select("app_id", F.col("text").alias("tag_name"),
                         F.col("fetched_at").alias("collection_date"), "seq", "pos")
@@ -414,8 +408,13 @@ def first_rates(responses: DataFrame) -> DataFrame:
 
 def rate_table(firsts: DataFrame) -> DataFrame:
     """``(app_id, achievement_apiname, global_unlock_pct)``; the last entry of a name wins."""
-    rows = firsts.where("valid").select("app_id", F.posexplode("entries").alias("pos", "e"))
-    return (rows.groupBy("app_id", F.col("e.name").alias("achievement_apiname"))
+    return rate_rows(firsts).drop("seq")
+
+
+def rate_rows(firsts: DataFrame) -> DataFrame:
+    """The rows of :func:`rate_table` with the ``seq`` of their response."""
+    rows = firsts.where("valid").select("app_id", "seq", F.posexplode("entries").alias("pos", "e"))
+    return (rows.groupBy("app_id", "seq", F.col("e.name").alias("achievement_apiname"))
             .agg(F.max_by(F.col("e.percent"), F.col("pos")).alias("global_unlock_pct")))
 
 
@@ -441,25 +440,32 @@ def _long_default(e: Column, key: str) -> Column:
     return F.when(value.isNull() | F.is_variant_null(value), F.lit(0).cast("bigint")).otherwise(J.read_long(value)["value"])
 
 
-def achievements_table(schemas: DataFrame, rates: DataFrame) -> DataFrame:
-    """Definitions of each app's first schema joined to its first rates (if any)."""
-    defs = schemas.select(
-        "app_id", "game_name", F.posexplode("items").alias("pos", "e")).select(
-        "app_id", "pos",
+def achievement_definitions(schemas: DataFrame) -> DataFrame:
+    """One row per definition in each app's first schema; ``named`` if it has a name at all."""
+    e = F.col("e")
+    return schemas.select("app_id", "seq", "game_name", F.posexplode("items").alias("pos", "e")).select(
+        "app_id", "seq", "pos",
         F.coalesce(F.col("game_name"), F.concat(F.lit("App_"), F.col("app_id").cast("string")))
         .alias("game_name"),
-        _text_default(F.col("e"), "name", "").alias("achievement_apiname"),
-        J.at(F.col("e"), "$.name").isNotNull().alias("_named"),
-        _text_default(F.col("e"), "displayName", "").alias("display_name"),
-        _text_default(F.col("e"), "description", "").alias("description"),
-        _long_default(F.col("e"), "hidden").alias("is_hidden"),
-        _long_default(F.col("e"), "defaultvalue").alias("default_value"))
-    rated = rate_table(rates)
-    joined = defs.join(rated, ["app_id", "achievement_apiname"], "left")
-    return joined.select(
+        _text_default(e, "name", "").alias("achievement_apiname"),
+        J.at(e, "$.name").isNotNull().alias("named"),
+        _text_default(e, "displayName", "").alias("display_name"),
+        _text_default(e, "description", "").alias("description"),
+        _long_default(e, "hidden").alias("is_hidden"),
+        _long_default(e, "defaultvalue").alias("default_value"))
+
+
+def with_rates(definitions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Achievement rows: definitions with the unlock rate of their name, if there is one."""
+    return definitions.join(rates, ["app_id", "achievement_apiname"], "left").select(
         "app_id", "game_name", "achievement_apiname", "display_name", "description",
         "is_hidden", "default_value",
-        F.when(F.col("_named"), F.col("global_unlock_pct")).alias("global_unlock_pct"), "pos")
+        F.when(F.col("named"), F.col("global_unlock_pct")).alias("global_unlock_pct"), "pos")
+
+
+def achievements_table(schemas: DataFrame, rates: DataFrame) -> DataFrame:
+    """Definitions of each app's first schema joined to its first rates (if any)."""
+    return with_rates(achievement_definitions(schemas), rate_table(rates))
 
 
 # ---------------------------------------------------------------- registry

@@ -1,9 +1,10 @@
 """Label frequencies, top-N vocabularies and one-hot / multi-hot indicators.
 
-Indicator columns are named from data, so each encoder first *fits* a small
-vocabulary (collected through a distributed top-k or a bounded distinct) and
-then projects it with plain Column expressions: one ``groupBy(app_id)`` of
-``max(when(label == level, 1))`` per attribute, combined map-side.
+The columns of a wide table are named from data, so its encoders first *fit* a small
+vocabulary (collected through a distributed top-k) and then project it with plain
+Column expressions: one ``groupBy(app_id)`` of ``max(when(label == level, 1))`` per
+attribute, combined map-side. Indicators in long form may have any number of levels and
+come from :mod:`shelfwise.operators.sparse`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.keys import nonempty
 from shelfwise.operators.ranks import running_total
+from shelfwise.operators.sparse import dense_rows, level_dictionary, sparse_levels
 
 OTHER = "Other"
 
@@ -129,31 +131,16 @@ def indicators(df: DataFrame, key: str, column: str, vocab: Vocabulary,
     return df.groupBy(key).agg(*aggs)
 
 
-def to_long(wide: DataFrame, key: str, columns: list[str], labels: list[str],
-            name: str = "level", value: str = "value", value_type: str = "int") -> DataFrame:
-    """Unpivot indicator columns into ``(key, name, value)`` rows."""
-    if not columns:
-        return wide.sparkSession.createDataFrame(
-            [], f"{key} bigint, {name} string, {value} {value_type}")
-    entries = F.array(*[F.struct(F.lit(label).alias(name), F.col(c).cast(value_type).alias(value))
-                        for c, label in zip(columns, labels)])
-    return wide.select(key, F.inline(entries))
-
-
 def multi_hot_long(df: DataFrame, key: str, column: str, top_n: int | None) -> DataFrame:
     """Per key and kept level of a top-N bucketed label: ``value`` 1 or 0."""
-    vocab = fit_top_n(df, column, top_n)
-    names = [f"c{i}" for i in range(len(vocab.levels))]
-    wide = indicators(df, key, column, vocab, names)
-    return to_long(wide, key, names, [level_name(x) for x in vocab.levels])
+    bucketed = df.select(key, fit_top_n(df, column, top_n).bucket(F.col(column)).alias(column))
+    return one_hot_long(bucketed, key, column)
 
 
 def one_hot_long(df: DataFrame, key: str, column: str) -> DataFrame:
     """Per key and level but the first sorted one: 1 if any row equals it."""
-    vocab = fit_levels(df, column)
-    names = [f"c{i}" for i in range(len(vocab.levels))]
-    wide = indicators(df, key, column, vocab, names)
-    return to_long(wide, key, names, [level_name(x) for x in vocab.levels])
+    levels = level_dictionary(df, column)
+    return dense_rows(sparse_levels(df, key, column, levels), key, levels)
 
 
 def label_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -41,14 +41,13 @@ def list_price(prices: DataFrame) -> DataFrame:
 
 def estimate_units(reviews: DataFrame, details: DataFrame,
                    multiplier: int = MULTIPLIER, tolerance: int = TOLERANCE) -> DataFrame:
-    """Review rows of games with unit bands.
+    """Review rows of games, all their columns kept, with unit bands.
 
     Game details are not deduplicated, so an app listed twice as a game gives
     two rows per review row.
     """
     games = games_only(details).select("app_id")
-    units = reviews.select("app_id", "name", "total_reviews").join(games, "app_id")
-    return unit_bands(units, multiplier, tolerance)
+    return unit_bands(reviews.join(games, "app_id"), multiplier, tolerance)
 
 
 def estimate_revenue(units: DataFrame, prices: DataFrame) -> DataFrame:
@@ -59,9 +58,9 @@ def estimate_revenue(units: DataFrame, prices: DataFrame) -> DataFrame:
 
 def revenue_estimates(reviews: DataFrame, details: DataFrame, prices: DataFrame,
                       multiplier: int = MULTIPLIER, tolerance: int = TOLERANCE) -> DataFrame:
-    out = estimate_revenue(estimate_units(reviews, details, multiplier, tolerance), prices)
-    return out.select("app_id", "name", "total_reviews", *UNIT_COLUMNS,
-                      "initial_price", *REVENUE_COLUMNS)
+    units = estimate_units(reviews.select("app_id", "name", "total_reviews"), details, multiplier, tolerance)
+    return estimate_revenue(units, prices).select(
+        "app_id", "name", "total_reviews", *UNIT_COLUMNS, "initial_price", *REVENUE_COLUMNS)
 
 
 def revenue_estimates_deduped(reviews: DataFrame, details: DataFrame, prices: DataFrame,

@@ -1,20 +1,14 @@
 """Resumable ingest of landed responses into the catalogue tables.
 
-Layout of a warehouse folder: one Parquet table per output (``apps``,
-``details``, ``prices``, ... ``rejects``), each partitioned by ``batch``, plus a
-ledger per job (``_handled_<job>``) of the app ids (or registry page seqs) it has
-handled. A job run:
-
-1. drops responses of apps already in its ledger (an anti join, so each app is
-   handled once per table, from its first usable response),
-2. extracts its tables from the rest,
-3. overwrites its own ``batch=<id>`` partition of each table, then of its ledger.
-
-Step 3 makes a batch idempotent: re-running a batch id after a crash replaces
-whatever it had half written, so a restart neither loses nor repeats an app. A
-rerun over the same responses adds nothing, because every app is in a ledger.
-Ledgers are one row per app, so the anti joins stay small; adaptive execution
-broadcasts them while they are small and shuffles them when they are not.
+Every job picks each app's first usable response and turns it into rows of its tables.
+The rows go to a :class:`~shelfwise.sources.warehouse.Warehouse`, which keeps the rows of
+the response with the smallest ``seq`` per app. Responses may therefore come in any
+number of batches and in any order, a batch may fail half-way or run again, and the
+tables still equal those of one run over all responses.
+
+Tables that combine several endpoints are joined when read: reviews take their names
+from the registry and are kept for apps whose details say ``game``, and achievements
+take their unlock rates. So no job has to wait for another one's responses.
 """
 
 from __future__ import annotations
@@ -25,19 +19,12 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.operators import extract as X
-from shelfwise.plans.common import catalogue
+from shelfwise.plans.common import catalogue, publish
 from shelfwise.session import configure, scratch_dir
+from shelfwise.sources import warehouse
+from shelfwise.sources.json_lines import parse_lines
 from shelfwise.sources.tables import exists, table_path
 
-# Output tables, in the order the jobs write them.
-JOB_TABLES = {
-    "registry": ["apps"],
-    "details": ["details", *X.CHILD_TABLES],
-    "reviews": ["reviews"],
-    "players": ["players"],
-    "tags": ["tags"],
-    "achievements": ["achievements"],
-}
 JOB_ENDPOINTS = {
     "registry": ["registry"],
     "details": ["details"],
@@ -46,210 +33,143 @@ JOB_ENDPOINTS = {
     "tags": ["tags"],
     "achievements": ["achievement_schema", "achievement_rates"],
 }
-JOBS = list(JOB_TABLES)
-LEDGER_SCHEMA = "app_id bigint, seq bigint, is_game boolean, complete boolean"
-# Tables whose rows for an app may be written again by a later batch (when the
-# first pass lacked an input that arrived later); readers keep each app's rows
-# from the latest batch that wrote it.
-REWRITTEN_PER_APP = ("achievements",)
-_REJECT_DDL = ("endpoint string, app_id bigint, seq bigint, fetched_at timestamp, "
-               "stage string, table_name string, reason string")
-
-
-def _ddl(table: str) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TABLES[table].fields)
-
-
-# Stored columns per table: the declared ones plus the order keys some readers need.
-STORED_DDL = {t: _ddl(t) for t in ["details", *X.CHILD_TABLES, "players", "rejects"]}
-STORED_DDL.update({
-    "apps": _ddl("apps") + ", seq bigint, pos int",
-    # Reviews get their names when read, so that an app renamed later has its last name.
-    "reviews": ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                         for f in schemas.TABLES["reviews"].fields if f.name != "name"),
-    "tags": _ddl("tags") + ", seq bigint, pos int",
-    "achievements": _ddl("achievements") + ", pos int",
-    "_rejects_details": _REJECT_DDL,
-    "_rejects_players": _REJECT_DDL,
-})
+JOBS = list(JOB_ENDPOINTS)
+CATALOGUE_TABLES = ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags", "achievements",
+                    "rejects"]
+
+
+def _ddl(table: str, *without: str) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TABLES[table].fields
+                     if f.name not in without)
+
+
+_INVALID = "endpoint string, app_id bigint, fetched_at timestamp, stage string, table_name string, reason string"
+# Columns of the stored tables, besides the response and the run that every row carries.
+STORED = {t: _ddl(t) for t in ["details", *X.CHILD_TABLES, "players"]} | {
+    "apps": _ddl("apps") + ", pos int",
+    "reviews": _ddl("reviews", "name"),
+    "tags": _ddl("tags") + ", pos int",
+    "definitions": _ddl("achievements", "global_unlock_pct") + ", named boolean, pos int",
+    "rates": "app_id bigint, achievement_apiname string, global_unlock_pct double",
+    "invalid_details": _INVALID,
+    "invalid_players": _INVALID,
+    "failed": _INVALID,
+    "broken_lines": "stage string, reason string",
+}
 
 
-class Warehouse:
-    """A folder of batch-partitioned output tables and job ledgers."""
+class Warehouse(warehouse.Warehouse):
+    """The catalogue tables as the ingest keeps them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def has(self, table: str) -> bool:
-        return exists(self.spark, self.path(table))
-
-    def read_raw(self, table: str) -> DataFrame:
-        """All stored columns of a table (with ``batch``); empty if never written."""
-        ddl = LEDGER_SCHEMA if table.startswith("_handled_") else STORED_DDL[table]
-        schema = f"{ddl}, batch string"
-        if self.has(table):
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        return self.spark.createDataFrame([], schema)
+        super().__init__(spark, root, STORED)
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared columns only."""
-        raw = self.read_raw(table)
-        if table in REWRITTEN_PER_APP:
-            latest = raw.groupBy("app_id").agg(F.max("batch").alias("batch"))
-            raw = raw.join(latest, ["app_id", "batch"], "left_semi")
-        if table == "reviews":
-            names = X.registry_latest(self.read_raw("apps")).select("app_id", "name")
-            raw = raw.join(names, "app_id", "left")
-        return raw.select(*schemas.TABLES[table].fieldNames())
-
-    def write_batch(self, table: str, df: DataFrame, batch: str,
-                    partition_by: tuple[str, ...] = ()) -> None:
-        """Overwrite this batch's partition of ``table`` (other batches stay).
-
-        ``partition_by`` adds leading partition columns, so readers that filter
-        on them skip whole folders.
-        """
-        (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch")
-         .parquet(self.path(table)))
-
-    def ledger(self, job: str, exclude_batch: str | None = None) -> DataFrame:
-        df = self.read_raw(f"_handled_{job}")
-        if exclude_batch is not None:
-            df = df.where(F.col("batch") != exclude_batch)
-        return df
-
-
-def _new_responses(responses: DataFrame, wh: Warehouse, job: str, batch: str) -> DataFrame:
-    """Responses of a job's endpoints for apps not yet in its ledger."""
-    r = X.of_endpoint(responses, *JOB_ENDPOINTS[job])
-    handled = wh.ledger(job, batch).select("app_id")
-    return r.join(handled, "app_id", "left_anti")
-
-
-def run_registry(responses: DataFrame, wh: Warehouse, batch: str) -> None:
+        """A catalogue table with its declared columns."""
+        rows = self._readers().get(table, lambda: self.current(table, "details"))()
+        return rows.select(*schemas.TABLES[table].fieldNames())
+
+    def _readers(self) -> dict:
+        return {
+            "apps": lambda: self.current("apps", "registry"),
+            "players": lambda: self.current("players", "players"),
+            "tags": lambda: self.current("tags", "tags"),
+            "reviews": self._reviews,
+            "achievements": lambda: X.with_rates(self.current("definitions", "achievement_schema"),
+                                                 self.current("rates", "achievement_rates").drop("seq", "run")),
+            "rejects": self._rejects,
+        }
+
+    def _reviews(self) -> DataFrame:
+        names = X.registry_latest(self.current("apps", "registry")).select("app_id", "name")
+        games = self.handled("details").where("is_game").select(F.col("subject").alias("app_id"))
+        return (self.current("reviews", "reviews").join(games, "app_id", "left_semi")
+                .join(names, "app_id", "left"))
+
+    def _rejects(self) -> DataFrame:
+        return (self.current("failed", "failures")
+                .unionByName(self.current("invalid_details", "details"))
+                .unionByName(self.current("invalid_players", "players"))
+                # A broken line belongs to no response, so it has no seq of its own.
+                .unionByName(self.current("broken_lines", "lines").drop("seq"), allowMissingColumns=True))
+
+
+def run_registry(responses: DataFrame, wh: Warehouse) -> None:
     """Flatten registry pages not flattened before into the ``apps`` table."""
     pages = X.of_endpoint(responses, "registry")
-    done = wh.ledger("registry", batch).select("seq")
-    pages = pages.join(done, "seq", "left_anti")
-    rows = X.registry_rows(pages)
-    wh.write_batch("apps", rows, batch)
-    ledger = pages.select("seq").distinct().select(
-        F.lit(None).cast("bigint").alias("app_id"), "seq",
-        F.lit(None).cast("boolean").alias("is_game"), F.lit(True).alias("complete"))
-    wh.write_batch("_handled_registry", ledger, batch)
-
-
-def run_details(responses: DataFrame, wh: Warehouse, batch: str) -> DataFrame:
-    """Details and its six child tables from each new app's first valid payload."""
-    new = _new_responses(responses, wh, "details", batch)
-    first = X.first_details(new).persist()
-    elements = {}
+    new = wh.earlier(pages.select("seq").distinct(), "registry", "seq").persist()
     try:
-        wh.write_batch("details", X.details_table(first), batch)
-        for table in X.CHILD_TABLES:
-            elements[table] = X.child_elements(first, table).persist()
-            wh.write_batch(table, X.child_table(first, table, elements[table]), batch)
-        rejects = X.details_validation_rejects(first, elements).drop("status")
-        wh.write_batch("_rejects_details", rejects, batch)
-        wh.write_batch("_handled_details", first.select(
-            F.col("requested_id").alias("app_id"), "seq", "is_game",
-            F.lit(True).alias("complete")), batch)
+        rows = X.registry_rows(pages).join(new, "seq", "left_semi")
+        wh.append("registry", new, {"apps": rows}, "seq")
     finally:
-        for df in elements.values():
-            df.unpersist()
-        first.unpersist()
-    return rejects
+        new.unpersist()
 
 
-def run_reviews(responses: DataFrame, wh: Warehouse, batch: str) -> None:
-    """Reviews of confirmed games from each game's first successful response."""
-    games = wh.ledger("details").where("is_game").select("app_id")
-    new = _new_responses(responses, wh, "reviews", batch).join(games, "app_id", "left_semi")
-    first = X.first_reviews(new)
-    wh.write_batch("reviews", X.reviews_table(first, games), batch)
-    wh.write_batch("_handled_reviews", first.select(
-        "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
-        F.lit(True).alias("complete")), batch)
+def run_details(responses: DataFrame, wh: Warehouse) -> None:
+    """Details and its six child tables from each app's first valid payload."""
+    # Read back from storage, the payloads feed eight tables without the plan that chose them.
+    first = publish(wh.spark, wh.earlier(X.first_details(responses), "details", "requested_id"), "first-details")
+    elements = {table: X.child_elements(first, table).persist() for table in X.CHILD_TABLES}
+    try:
+        wh.append("details", first, {
+            "details": X.details_rows(first),
+            **{table: X.child_rows(first, table, elements[table]) for table in X.CHILD_TABLES},
+            "invalid_details": X.details_validation_rejects(first, elements).drop("status"),
+        }, "requested_id")
+    finally:
+        for df in elements.values():
+            df.unpersist()
 
 
-def run_players(responses: DataFrame, wh: Warehouse, batch: str) -> None:
-    """One player-count snapshot per app from its first usable response."""
-    first = X.first_players(_new_responses(responses, wh, "players", batch)).persist()
+def run_reviews(responses: DataFrame, wh: Warehouse) -> None:
+    """The summary of each app's first successful reviews response."""
+    first = wh.earlier(X.first_reviews(responses), "reviews").persist()
     try:
-        wh.write_batch("players", X.players_table(first), batch)
-        wh.write_batch("_rejects_players", X.player_validation_rejects(first).drop("status"),
-                       batch)
-        wh.write_batch("_handled_players", first.select(
-            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
-            F.lit(True).alias("complete")), batch)
+        wh.append("reviews", first, {"reviews": X.reviews_rows(first)})
     finally:
         first.unpersist()
 
 
-def run_tags(responses: DataFrame, wh: Warehouse, batch: str) -> None:
-    """Tag anchors of each new app's first usable store page."""
-    new = _new_responses(responses, wh, "tags", batch)
-    firsts = X.first_pages(new).persist()
+def run_players(responses: DataFrame, wh: Warehouse) -> None:
+    """One player-count snapshot per app from its first usable response."""
+    first = wh.earlier(X.first_players(responses), "players").persist()
     try:
-        wh.write_batch("tags", X.tags_table(new, firsts), batch)
-        wh.write_batch("_handled_tags", firsts.select(
-            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
-            F.lit(True).alias("complete")), batch)
+        wh.append("players", first, {"players": X.players_rows(first),
+                                     "invalid_players": X.player_validation_rejects(first).drop("status")})
     finally:
-        firsts.unpersist()
-
+        first.unpersist()
 
-def run_achievements(responses: DataFrame, wh: Warehouse, batch: str) -> None:
-    """Definitions of each new app's first schema, joined to its first rates.
 
-    An app whose schema came without any rates response is handled but marked
-    incomplete; when its rates land later, its rows are written again (readers
-    keep the latest batch per app), so a streamed ingest ends where a one-batch
-    run does.
-    """
-    ledger = wh.ledger("achievements", batch)
-    complete = ledger.where(F.coalesce("complete", F.lit(True))).select("app_id")
-    incomplete = ledger.select("app_id").join(complete, "app_id", "left_anti")
-    pending = X.of_endpoint(responses, *JOB_ENDPOINTS["achievements"]).join(
-        complete, "app_id", "left_anti")
-    schemas_first = X.first_schemas(pending).persist()
+def run_tags(responses: DataFrame, wh: Warehouse) -> None:
+    """Tag anchors of each app's first usable store page."""
+    first = wh.earlier(X.first_pages(responses), "tags").persist()
     try:
-        rates = X.first_rates(pending)
-        rated = rates.select("app_id")
-        fresh = schemas_first.join(ledger.select("app_id"), "app_id", "left_anti")
-        upgraded = (schemas_first.join(incomplete, "app_id", "left_semi")
-                    .join(rated, "app_id", "left_semi"))
-        todo = fresh.unionByName(upgraded)
-        table = X.achievements_table(todo, rates)
-        wh.write_batch("achievements", table, batch)
-        flags = rated.withColumn("complete", F.lit(True))
-        wh.write_batch("_handled_achievements", todo.join(flags, "app_id", "left").select(
-            "app_id", "seq", F.lit(None).cast("boolean").alias("is_game"),
-            F.coalesce("complete", F.lit(False)).alias("complete")), batch)
+        wh.append("tags", first, {"tags": X.tags_table(responses, first)})
     finally:
-        schemas_first.unpersist()
+        first.unpersist()
 
 
-def run_rejects(responses: DataFrame, wh: Warehouse, batch: str, jobs: list[str]) -> None:
-    """Append fetch and parse failures not recorded before, and validation failures.
+def run_achievements(responses: DataFrame, wh: Warehouse) -> None:
+    """Achievement definitions and unlock rates, each from its own first response per app."""
+    for endpoint, table, firsts, rows in [
+            ("achievement_schema", "definitions", X.first_schemas, X.achievement_definitions),
+            ("achievement_rates", "rates", X.first_rates, X.rate_rows)]:
+        first = wh.earlier(firsts(responses), endpoint).persist()
+        try:
+            wh.append(endpoint, first, {table: rows(first)})
+        finally:
+            first.unpersist()
 
-    Only the endpoints of ``jobs`` are parsed. Rejects are stored by endpoint, so jobs
-    that run one after the other over the same batch keep each other's.
-    """
+
+def run_failures(responses: DataFrame, wh: Warehouse, jobs: list[str]) -> None:
+    """List fetch and parse failures not listed before, of the endpoints of ``jobs``."""
     endpoints = [e for job in jobs for e in JOB_ENDPOINTS[job]]
-    known = wh.read_raw("rejects").where(F.col("batch") != batch).select("seq").distinct()
-    found = (X.response_rejects(X.of_endpoint(responses, *endpoints)).drop("status")
-             .join(known, "seq", "left_anti"))
-    for job in ("details", "players"):
-        if job in jobs:
-            found = found.unionByName(wh.read_raw(f"_rejects_{job}").where(F.col("batch") == batch)
-                                      .drop("batch"))
-    wh.write_batch("rejects", found, batch, partition_by=("endpoint",))
+    failed = X.response_rejects(X.of_endpoint(responses, *endpoints)).drop("status").persist()
+    try:
+        new = wh.earlier(failed.select("seq"), "failures", "seq")
+        wh.append("failures", new, {"failed": failed.join(new, "seq", "left_semi")}, "seq")
+    finally:
+        failed.unpersist()
 
 
 RUNNERS = {
@@ -262,45 +182,40 @@ RUNNERS = {
 }
 
 
-# Jobs whose input for an app can arrive before the response that unlocks it:
-# a review before the details that confirm a game, achievement rates before
-# the schema they are joined to.
-NEEDS_HISTORY = ("reviews", "achievements")
-
-
-def ingest(responses: DataFrame, wh: Warehouse, batch: str,
-           jobs: list[str] | None = None, history: DataFrame | None = None) -> None:
-    """Run the ingest jobs (all by default) for one batch of landed responses.
-
-    Details runs before reviews, which needs to know which apps are games.
-    ``history`` is every response landed so far, the batch included; the jobs
-    in ``NEEDS_HISTORY`` read it (minus the apps they have handled), the others
-    only need the new batch, because an app not yet handled had no usable
-    response before it.
-    """
+def ingest(responses: DataFrame, wh: Warehouse, jobs: list[str] | None = None) -> None:
+    """Run the ingest jobs (all by default) over one batch of landed responses."""
     jobs = jobs or JOBS
-    if "reviews" in jobs and "details" not in jobs and not wh.has("_handled_details"):
+    if "reviews" in jobs and "details" not in jobs and not wh.has_run("details"):
+        # Without details no app is known to be a game.
         jobs = ["details", *jobs]
-    for job in JOBS:
-        if job in jobs:
-            source = history if (history is not None and job in NEEDS_HISTORY) else responses
-            RUNNERS[job](source, wh, batch)
-    run_rejects(responses, wh, batch, jobs)
+    for job in jobs:
+        RUNNERS[job](responses, wh)
+    run_failures(responses, wh, jobs)
 
 
-def batch_id(responses: DataFrame) -> str:
-    """A deterministic id for a batch run over ``responses``: its last arrival."""
-    row = responses.agg(F.max("seq").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
-    return f"upto-{row['m']}-{row['n']}"
+def ingest_lines(lines: DataFrame, wh: Warehouse, jobs: list[str] | None = None) -> None:
+    """Run the ingest jobs over responses landed as JSON lines.
+
+    The lines are parsed once, whatever the number of jobs. Broken ones are listed among
+    the rejects, each once however often its file lands.
+    """
+    landed = publish(wh.spark, parse_lines(lines), "landed-lines")
+    broken = wh.earlier(landed.where("line is not null").select(F.col("line").alias("seq")).distinct(),
+                        "lines", "seq").persist()
+    try:
+        wh.append("lines", broken, {"broken_lines": broken.select(
+            "seq", F.lit("parse").alias("stage"), F.lit("line is not a whole response").alias("reason"))}, "seq")
+    finally:
+        broken.unpersist()
+    ingest(landed.where("line is null").drop("line"), wh, jobs)
 
 
 def ingest_folder(spark: SparkSession, root: str, warehouse: str | None = None,
                   jobs: list[str] | None = None) -> Warehouse:
     """Ingest the ``responses`` table of a folder into a warehouse (a new one by default)."""
     configure(spark)
-    responses = catalogue(spark, root, "responses")["responses"]
     wh = Warehouse(spark, warehouse or scratch_dir(spark, "warehouse"))
-    ingest(responses, wh, batch_id(responses), jobs)
+    ingest(catalogue(spark, root, "responses")["responses"], wh, jobs)
     return wh
 
 
@@ -375,12 +290,9 @@ def catalogue_refresh(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.plans import model as M
     wh = ingest_folder(spark, root)
     folder = wh.root + "/_tables"
-    for table in ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
-                  "achievements", "rejects"]:
+    for table in CATALOGUE_TABLES:
         wh.read(table).write.parquet(f"{folder}/{table}.parquet")
-    counts = [(t, wh.read(t).count()) for t in
-              ["apps", "details", *X.CHILD_TABLES, "reviews", "players", "tags",
-               "achievements", "rejects"]]
+    counts = [(t, spark.read.parquet(f"{folder}/{t}.parquet").count()) for t in CATALOGUE_TABLES]
     counts.append(("revenue", C.revenue_estimates(spark, folder, wh.root + "/revenue").count()))
     C.master_features(spark, folder, wh.root + "/master")
     counts.append(("master", spark.read.parquet(wh.root + "/master").count()))

@@ -8,8 +8,10 @@ from __future__ import annotations
 import json
 
 from shelfwise import schemas
-from shelfwise.plans.ingest import Warehouse, ingest, registry_cache
+from shelfwise.plans.ingest import CATALOGUE_TABLES, Warehouse, ingest, ingest_lines, registry_cache
 from shelfwise.session import scratch_dir
+from shelfwise.sources.json_lines import parse_lines, read_lines
+from shelfwise.streaming.ingest_stream import ingest_stream
 from tests.test_stream import T0, _rows
 
 
@@ -17,15 +19,15 @@ def test_jobs_keep_each_others_rejects_and_a_rerun_adds_nothing(spark):
     rows = _rows() + [("players", 3, 20, T0, 429, None), ("tags", 3, 21, T0, None, None)]
     responses = spark.createDataFrame(rows, schemas.RESPONSES)
     wh = Warehouse(spark, scratch_dir(spark, "jobs"))
-    ingest(responses, wh, "one", jobs=["details"])
+    ingest(responses, wh, jobs=["details"])
     assert {r["seq"] for r in wh.read("rejects").collect()} == {6}
-    ingest(responses, wh, "one", jobs=["players"])
+    ingest(responses, wh, jobs=["players"])
     assert {r["seq"] for r in wh.read("rejects").collect()} == {6, 20}
-    ingest(responses, wh, "two")
+    ingest(responses, wh)
     tables = ["apps", "details", "reviews", "players", "achievements", "rejects"]
     before = {t: sorted(map(repr, wh.read(t).collect())) for t in tables}
     assert len(before["rejects"]) == 3
-    ingest(responses, wh, "three")
+    ingest(responses, wh)
     assert before == {t: sorted(map(repr, wh.read(t).collect())) for t in tables}
 
 
@@ -48,3 +50,39 @@ def test_registry_is_rebuilt_once_and_then_reused(spark):
     land(3)
     assert registry_cache(spark, folder, other).count() == 2
     assert spark.read.parquet(other).columns == ["id"]
+
+
+def _line(row) -> str:
+    fields = dict(zip(schemas.RESPONSES.fieldNames(), row))
+    fields["fetched_at"] = fields["fetched_at"].isoformat(timespec="microseconds") + "Z"
+    return json.dumps({k: v for k, v in fields.items() if v is not None})
+
+
+def test_json_lines_give_the_same_tables_and_set_broken_lines_aside(spark, tmp_path):
+    odd = ' "quoted" \\ back\r\nslash\u2028 é 日本 '
+    rows = [*_rows(), ("details", 7, 30, T0.replace(microsecond=123457), 200, json.dumps(
+        {"7": {"success": True, "data": {"steam_appid": 7, "name": odd, "type": "game"}}}, ensure_ascii=False)),
+        ("tags", 7, 31, T0, 200, ""), ("tags", 8, 32, T0, 200, None)]
+    good = [_line(r) for r in rows]
+    broken = [good[0][:40], "[1, 2]", "17", "{}", good[1] + " and more"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, lines in [("b", good[5:] + broken), ("a", good[:5] + ["", " "]), ("again", broken + good[3:8])]:
+        (landing / name).write_text("\n".join(lines), encoding="utf-8", newline="")
+    parsed = parse_lines(read_lines(spark, str(landing))).where("line is null").drop("line")
+    responses = spark.createDataFrame(rows, schemas.RESPONSES)
+    assert parsed.distinct().exceptAll(responses.distinct()).isEmpty()
+    assert responses.exceptAll(parsed).isEmpty()
+
+    whole = Warehouse(spark, scratch_dir(spark, "rows"))
+    ingest(responses, whole)
+    batch = Warehouse(spark, scratch_dir(spark, "lines"))
+    ingest_lines(read_lines(spark, str(landing)), batch)
+    stream = str(tmp_path / "stream")
+    ingest_stream(spark, str(landing), stream, str(tmp_path / "checkpoint"), lines=True)
+    for wh in (batch, Warehouse(spark, stream)):
+        for table in CATALOGUE_TABLES:
+            got, want = (sorted(map(repr, w.read(table).where("seq is not null" if table == "rejects" else "true")
+                                    .collect())) for w in (wh, whole))
+            assert got == want, table
+        assert wh.read("rejects").where("seq is null").count() == len(broken)

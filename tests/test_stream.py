@@ -12,12 +12,13 @@ import json
 import os
 import uuid
 
+import pytest
+
 from shelfwise import schemas
-from shelfwise.plans.ingest import Warehouse, ingest
-from shelfwise.plans.streams import OUTPUT_TABLES
+from shelfwise.operators import extract as X
+from shelfwise.plans.ingest import CATALOGUE_TABLES, Warehouse, ingest
 from shelfwise.session import scratch_dir
 from shelfwise.streaming import ingest_stream as S
-from shelfwise.streaming.replay import land, slice_frames
 
 T0 = dt.datetime(2026, 2, 1)
 
@@ -48,21 +49,65 @@ def _rows():
             for e, a, s, st, b in out]
 
 
-def test_stream_with_restart_equals_batch(spark):
-    responses = spark.createDataFrame(_rows(), schemas.RESPONSES)
+def _stream(spark, responses, stream, order, **options) -> str:
+    """Run a stream after landing each slice of the responses, in the given order."""
     run = scratch_dir(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
-    batch_wh = Warehouse(spark, os.path.join(run, "batch"))
-    ingest(responses, batch_wh, "one")
+    landing, results, ckpt = (os.path.join(run, p) for p in ("landing", "results", "ckpt"))
+    for i in order:
+        low, high = [(-9, 3), (4, 6), (7, 99)][i]
+        responses.where(f"seq between {low} and {high}").write.mode("append").parquet(landing)
+        stream(spark, landing, results, ckpt, **options)
+    return results
 
-    landing, wh_path, ckpt = (os.path.join(run, p) for p in ("landing", "wh", "ckpt"))
-    for part in slice_frames(responses, 3):
-        land(part, landing)
-        S.ingest_stream(spark, landing, wh_path, ckpt)
-    streamed = Warehouse(spark, wh_path)
 
-    for table in OUTPUT_TABLES:
-        a, b = batch_wh.read(table), streamed.read(table)
+def _assert_same(batch: Warehouse, streamed: Warehouse, tables: list[str]) -> None:
+    for table in tables:
+        a, b = batch.read(table), streamed.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
-    assert [r["name"] for r in streamed.read("reviews").collect()] == ["New"]
-    pct = streamed.read("achievements").collect()[0]["global_unlock_pct"]
-    assert pct == 4.5
+
+
+def test_stream_with_restarts_and_late_responses_equals_batch(spark):
+    # Earlier responses that land last take over: app 2 is a game after all, and has
+    # another player count.
+    late = [("players", 2, -2, {"response": {"player_count": 4}}),
+            ("details", 2, -1, {"2": {"success": True, "data": {"steam_appid": 2, "type": "game"}}})]
+    rows = _rows() + [(e, a, s, T0, 200, json.dumps(body)) for e, a, s, body in late]
+    responses = spark.createDataFrame(rows, schemas.RESPONSES)
+    batch = Warehouse(spark, scratch_dir(spark, "batch"))
+    ingest(responses, batch)
+    streamed = Warehouse(spark, _stream(spark, responses, S.ingest_stream, (2, 1, 0)))
+    _assert_same(batch, streamed, CATALOGUE_TABLES)
+    assert sorted(r["name"] for r in streamed.read("reviews").collect()) == ["New", "Two"]
+    assert streamed.read("achievements").collect()[0]["global_unlock_pct"] == 4.5
+    assert [r["player_count"] for r in streamed.read("players").collect()] == [4]
+
+
+def test_a_run_that_died_half_way_leaves_no_trace(spark, monkeypatch):
+    responses = spark.createDataFrame(_rows(), schemas.RESPONSES)
+    whole, broken = (Warehouse(spark, scratch_dir(spark, name)) for name in ("whole", "broken"))
+    ingest(responses, whole, ["details"])
+
+    monkeypatch.setattr(X, "details_validation_rejects", lambda *_: spark.range(1).selectExpr(
+        "raise_error('executor lost') as reason", "id as status"))
+    with pytest.raises(Exception, match="executor lost"):
+        ingest(responses, broken, ["details"])
+    assert broken.rows("details").count() == 2 and broken.read("details").count() == 0
+    monkeypatch.undo()
+    ingest(responses, broken, ["details"])
+    _assert_same(whole, broken, ["details", "developers", "rejects"])
+
+
+def test_poll_stream_equals_the_batch_summary_and_grows_by_changed_apps_only(spark):
+    def poll(app, seq, hours, count):
+        return ("players", app, seq, T0 + dt.timedelta(hours=hours), 200,
+                json.dumps({"response": {"player_count": count}}))
+
+    polls = [poll(1, 1, 9, 5), poll(1, 2, 3, 70), poll(2, 3, 1, 1), poll(1, 4, 8, 2), poll(1, 4, 8, 2),
+             poll(3, 5, 1, None), poll(1, 6, 9, 6), poll(1, 7, 1, 3)]
+    responses = spark.createDataFrame(polls, schemas.RESPONSES)
+    want = sorted(map(repr, X.poll_summary(X.player_polls(responses)).collect()))
+    for order in [(0, 1, 2), (2, 0, 1, 1)]:
+        # The last slice lands twice in the second run: its copies change nothing.
+        results = _stream(spark, responses, S.player_poll_stream, order)
+        assert sorted(map(repr, S.latest_summary(spark, results).collect())) == want
+        assert spark.read.parquet(results).where("app_id = 2").count() == 1
