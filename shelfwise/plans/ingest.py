@@ -55,6 +55,7 @@ STORED = {t: _ddl(t) for t in ["details", *X.CHILD_TABLES, "players"]} | {
     "invalid_players": _INVALID,
     "failed": _INVALID,
     "broken_lines": "stage string, reason string",
+    "label_sketches": "source string, label string, sketch binary",
 }
 
 
