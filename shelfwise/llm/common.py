@@ -65,6 +65,7 @@ def ascii_lower(text: Column) -> Column:
     Lower-casing everything is several times faster and gives the same unless the text
     has capitals beyond A-Z, so only such texts are translated letter by letter.
     """
-    other_capital = r"[^\x00-\x7F&&[\p{Lu}\p{Lt}\p{Nl}\p{So}]]"
+    # Characters too new for Java's classes (Cn) may be capitals as well.
+    other_capital = r"[\x{80}-\x{10FFFF}&&[\p{Lu}\p{Lt}\p{Nl}\p{So}\p{Cn}]]"
     return (F.when(text.rlike(other_capital), F.translate(text, _UPPER, _UPPER.lower()))
             .otherwise(F.lower(text)))
