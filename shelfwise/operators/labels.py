@@ -133,8 +133,13 @@ def indicators(df: DataFrame, key: str, column: str, vocab: Vocabulary,
 
 def multi_hot_long(df: DataFrame, key: str, column: str, top_n: int | None) -> DataFrame:
     """Per key and kept level of a top-N bucketed label: ``value`` 1 or 0."""
-    bucketed = df.select(key, fit_top_n(df, column, top_n).bucket(F.col(column)).alias(column))
-    return one_hot_long(bucketed, key, column)
+    if not top_n:
+        return one_hot_long(df, key, column)
+    vocab = fit_top_n(df, column, top_n)
+    levels = df.sparkSession.createDataFrame([(level, level, i) for i, level in enumerate(vocab.levels)],
+                                             "value string, level string, position int")
+    bucketed = df.select(key, vocab.bucket(F.col(column)).alias(column))
+    return dense_rows(sparse_levels(bucketed, key, column, levels), key, levels, len(vocab.levels))
 
 
 def one_hot_long(df: DataFrame, key: str, column: str) -> DataFrame:

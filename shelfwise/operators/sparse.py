@@ -29,8 +29,9 @@ def level_dictionary(df: DataFrame, column: str, drop_first: bool = True) -> Dat
     values = df.select(F.col(column).alias("value")).where("value is not null").distinct()
     skipped = int(drop_first)
     placed = running_total(values.withColumn("one", F.lit(1)), [F.col("value")], "one", "before")
+    position = (F.col("before") - skipped).cast("int").alias("position")
     return (placed.where(F.col("before") >= skipped)
-            .select("value", _text(placed, "value").alias("level"), (F.col("before") - skipped).cast("int").alias("position")))
+            .select("value", _text(placed, "value").alias("level"), position))
 
 
 def sparse_levels(df: DataFrame, key: str, column: str, dictionary: DataFrame) -> DataFrame:
@@ -40,9 +41,12 @@ def sparse_levels(df: DataFrame, key: str, column: str, dictionary: DataFrame) -
             .groupBy(key).agg(F.array_sort(F.collect_list("position")).alias("held")))
 
 
-def dense_rows(sparse: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
-    """``(key, level, value)`` for every key and level: 1 if the key has the level, else 0."""
-    size = dictionary.count()
+def dense_rows(sparse: DataFrame, key: str, dictionary: DataFrame, size: int | None = None) -> DataFrame:
+    """``(key, level, value)`` for every key and level: 1 if the key has the level, else 0.
+
+    ``size`` is the number of levels, where the caller knows it.
+    """
+    size = dictionary.count() if size is None else size
     places = F.sequence(F.lit(0), F.lit(size - 1)) if size else F.array().cast("array<int>")
     return (sparse.select(key, "held", F.explode(places).alias("position"))
             .join(dictionary.select("position", "level"), "position")
