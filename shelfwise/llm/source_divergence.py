@@ -12,8 +12,6 @@ gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa

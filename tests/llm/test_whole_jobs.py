@@ -96,8 +96,10 @@ def test_judged_urls(spark, folder):
              ("net", "/es/"): "block", ("net", "/fr/"): "block"}
     want = []
     for page_id, url, _ in PAGES:
-        rest = re.sub("[A-Z]+", lambda m: m[0].lower(), re.split(r"[/?#]", url.split("://", 1)[1])[0]) if url and "://" in url else ""
-        path = re.split(r"[?#]", url.split("://", 1)[1][len(rest):])[0] if url and "://" in url else ""
+        after = (url or "").partition("://")[2]
+        rest = re.split(r"[/?#]", after)[0]
+        path = re.split(r"[?#]", after[len(rest):])[0]
+        rest = re.sub("[A-Z]+", lambda m: m[0].lower(), rest)
         fits = [(host + start, verdict) for (host, start), verdict in rules.items()
                 if (rest == host or rest.endswith("." + host)) and path.startswith(start)]
         best = max(fits, key=lambda rule: len(rule[0]), default=(None, None))
