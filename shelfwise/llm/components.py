@@ -14,7 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are long integers; a node without an edge is not listed. Each pass ties
     every node's neighbours to the smallest of them, first the larger neighbours and
     then the smaller, which halves distances until only stars are left. Passes are
-    written out, so no plan grows and a lost executor costs one pass at most.
+    written out, so no plan grows and a lost executor costs one pass at most. Joins are
+    by sorting: a table of nodes packs well in a file but not in the driver's memory.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"),
                                          F.least("a", "b").alias("root")).distinct()
@@ -28,9 +29,9 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
         both = links.union(links.select("root", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        larger = (both.join(least, "node").where("other > node")
+        larger = (both.join(least.hint("merge"), "node").where("other > node")
                   .select(F.col("other").alias("node"), "root").distinct())
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        links = (larger.join(least, "node").where("root <> least")
+        links = (larger.join(least.hint("merge"), "node").where("root <> least")
                  .select(F.col("root").alias("node"), F.col("least").alias("root"))
                  .union(least).distinct())

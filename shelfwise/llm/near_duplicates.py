@@ -16,6 +16,7 @@ documents that links lead to form one class.
 
 Equal sets are one node from the start, so copies cost a row each and no comparison.
 The comparisons of one cluster grow with the square of its different sets.
+Tables of documents and nodes are joined by sorting, so none of them passes through the driver.
 
 A text without words has an empty set and is a class of its own; null counts as empty.
 Null ids are passed over when a class takes its smallest id.
@@ -162,16 +163,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     leaders = (buckets.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader <> last"))
-    met = buckets.join(leaders, "band").where("node <> leader").select(
+    met = buckets.join(leaders.hint("merge"), "band").where("node <> leader").select(
         F.col("node").alias("a"), F.col("leader").alias("b"))
     clusters = components(met)
     sizes = clusters.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = (clusters.union(sizes.select("root", "root")).join(sizes, "root")
+    members = (clusters.union(sizes.select("root", "root")).join(sizes.hint("merge"), "root")
                .select("node", F.col("root").alias("cluster"),
                        F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    wanted = members.join(nodes.select("node", "at.*"), "node")
+    wanted = members.join(nodes.select("node", "at.*").hint("merge"), "node")
     same = [keyed["text_key"] == wanted["text_key"], keyed["doc_id"].eqNullSafe(wanted["doc_id"])]
-    sets = (keyed.join(wanted, same).select("node", "cluster", "blocks", "text")
+    sets = (keyed.join(wanted.hint("merge"), same).select("node", "cluster", "blocks", "text")
             .mapInArrow(_sets, "node long, cluster long, blocks int, shingles binary")
             .dropDuplicates(["node"]))
 
@@ -183,11 +184,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                      F.greatest("block", "other").alias("high"))
              .groupBy("cluster", "low", "high").applyInPandas(_link_blocks, "a long, b long"))
     roots = components(links)
-    classes = (nodes.select("set_key", "node", "least_id").join(roots, "node", "left")
+    classes = (nodes.select("set_key", "node", "least_id").join(roots.hint("merge"), "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     ids = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = classes.join(ids, "root").select("set_key", "component_id", "root")
-    return (signed.drop("bands").join(named, "set_key", "left")
+    named = classes.join(ids.hint("merge"), "root").select("set_key", "component_id", "root")
+    return (signed.drop("bands").join(named.hint("merge"), "set_key", "left")
             .select("doc_id", "text_key", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"), "root"))

@@ -41,6 +41,11 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(3, "doc_id")
 
 
+def test_near_duplicates_gather_no_table_in_the_driver(docs):
+    plan = near_duplicates.near_duplicate_classes(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_classes(docs):
     found = {r["doc_id"]: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {i: found[i]["component_id"] for i in range(1, 14)} == {
