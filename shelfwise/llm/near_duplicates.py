@@ -218,7 +218,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     mine = text_key(F.col("text"))
     keyed = docs.withColumn(key, F.xxhash64("doc_id", mine))
     unnamed = F.col("doc_id").isNull() & (F.coalesce(F.btrim("text", F.lit(SPACE_CHARS)), F.lit("")) == "")
-    return (keyed.join(chosen, (keyed[key] == chosen[key]) & keyed["doc_id"].eqNullSafe(
+    return (keyed.join(chosen.hint("merge"), (keyed[key] == chosen[key]) & keyed["doc_id"].eqNullSafe(
         chosen["kept_id"]) & (mine == chosen["kept_text"]), "left_semi")
             .withColumn(apart, F.when(unnamed, F.monotonically_increasing_id()))
             .dropDuplicates([key, "doc_id", "text", apart]).drop(key, apart))

@@ -42,8 +42,9 @@ def docs(spark):
 
 
 def test_near_duplicates_gather_no_table_in_the_driver(docs):
-    plan = near_duplicates.near_duplicate_classes(docs)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    for found in (near_duplicates.near_duplicate_classes(docs), near_duplicates.keep_one_of_each(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_near_duplicate_classes(docs):
