@@ -208,3 +208,10 @@ def test_registry_rows(spark):
     latest = {row["app_id"]: (row["name"], row["listings"])
               for row in X.registry_latest(rows).collect()}
     assert latest[1] == ("Renamed", 2)
+
+
+@pytest.mark.parametrize("job", [X.first_details, X.first_reviews, X.first_players, X.first_schemas, X.first_rates])
+def test_bodies_are_parsed_once(spark, job):
+    stored = responses(spark, [("tags", 1, 1, 200, "")]).repartition(1)
+    plan = job(stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
