@@ -16,6 +16,7 @@ import pytest
 
 from shelfwise import schemas
 from shelfwise.operators import extract as X
+from shelfwise.plans import ingest as I
 from shelfwise.plans.ingest import CATALOGUE_TABLES, Warehouse, ingest
 from shelfwise.session import scratch_dir
 from shelfwise.streaming import ingest_stream as S
@@ -111,3 +112,17 @@ def test_poll_stream_equals_the_batch_summary_and_grows_by_changed_apps_only(spa
         results = _stream(spark, responses, S.player_poll_stream, order)
         assert sorted(map(repr, S.latest_summary(spark, results).collect())) == want
         assert spark.read.parquet(results).where("app_id = 2").count() == 1
+
+
+def test_a_small_batch_writes_few_files_whatever_the_shuffle_partitions(spark, monkeypatch):
+    polls = [("players", app, app, T0, 200, json.dumps({"response": {"player_count": 1}})) for app in range(200)]
+    responses = spark.createDataFrame(polls, schemas.RESPONSES).coalesce(1)
+    monkeypatch.setattr(I, "JOBS", ["players"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        wh = Warehouse(spark, _stream(spark, responses, S.ingest_stream, (2,)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert wh.read("players").count() == 93
+    assert max(len(wh.rows(table).inputFiles()) for table in ("players", "_handled_players")) <= 4
