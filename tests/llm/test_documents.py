@@ -213,6 +213,18 @@ def test_near_copies_of_passages_are_found_with_their_ends(spark, tmp_path, chan
     assert len(exact) >= 0.95 * len(found)
 
 
+def test_passages_around_a_line_of_many_texts_are_all_found(spark, tmp_path):
+    line, rows = prose(1, 40), []
+    for i in range(20):
+        passage = line + prose(100 + i, 12)
+        for doc_id in (2 * i, 2 * i + 1):
+            rows.append((doc_id, " ".join(prose(1000 + doc_id, 60) + passage + prose(2000 + doc_id, 60))))
+    rows += [(i, " ".join(prose(3000 + i, 60) + line + prose(4000 + i, 60))) for i in range(40, 60)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = passages.documents_sharing_passages(spark, str(tmp_path)).collect()
+    assert {(r["doc_id"], r["shared_with"]) for r in found} == {(i, i ^ 1) for i in range(40)}
+
+
 def test_documents_keep_their_checksums_when_sharded(docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     want = sorted(zlib.crc32((r["text"] or "").encode()) for r in docs.collect())
