@@ -12,23 +12,78 @@ gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import ascii_lower, stored, table
+from shelfwise.llm import text_hash
+from shelfwise.llm.common import stored, table
 
 MIN_DOCS = 10
 TOP_TERMS = 10
-# What separates terms once A-Z are lower-cased: everything ASCII but a-z.
-NO_TERM = r"[\x00-\x60\x7B-\x7F]+"
+# The bytes of terms: everything but the ASCII characters that are no letters.
+IN_TERM = np.ones(256, bool)
+IN_TERM[[b for b in range(128) if not chr(b).isalpha()]] = False
+# Stands between a language and a term; terms never hold it.
+MARK = "\n"
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 # Terms whose shares one task compares at once; bounds its memory for any vocabulary.
 BLOCK = 1024
 
 
+def terms_of(texts: pa.Array) -> pa.ListArray:
+    """The terms of each text in order, with A-Z lower-cased; none for null."""
+    data, offsets = text_hash.utf8(texts)
+    inside = IN_TERM[data]
+    start = inside.copy()
+    start[1:] &= ~inside[:-1]
+    # The end of a text ends its last term too.
+    first = offsets[:-1][np.diff(offsets) > 0]
+    start[first] = inside[first]
+    starts = np.flatnonzero(start)
+    ends = np.append((np.cumsum(inside) - 1)[starts], np.count_nonzero(inside))
+    terms = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int64)),
+                                             pa.py_buffer(LOWER[data[inside]]))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets).astype(np.int32)), terms.cast(pa.string()))
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different terms of each text, marked with its language."""
+    for batch in text_hash.all_pieces(batches, "text"):
+        bags = terms_of(batch.column("text"))
+        terms = bags.values.dictionary_encode()
+        row = np.repeat(np.arange(len(bags)), np.diff(bags.offsets.to_numpy()))
+        width = max(1, len(terms.dictionary))
+        row, code = np.divmod(np.unique(row * width + terms.indices.to_numpy()), width)
+        marked = pc.binary_join_element_wise(batch.column("lang").take(pa.array(row)),
+                                             terms.dictionary.take(pa.array(code)), MARK)
+        ends = np.searchsorted(row, np.arange(len(bags) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), marked)], ["terms"])
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All terms of a few texts of one source, marked with their language."""
+    for batch in text_hash.all_pieces(batches, "text"):
+        batch = batch.sort_by([("lang", "ascending"), ("source", "ascending")])
+        lang, source, texts = (batch.column(c) for c in ("lang", "source", "text"))
+        bags = terms_of(texts)
+        offsets = bags.offsets.to_numpy()
+        marked = pc.binary_join_element_wise(lang.take(pa.array(np.repeat(np.arange(len(bags)), np.diff(offsets)))),
+                                             bags.values, MARK)
+        new = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(source[1:], source[:-1]))
+        first = np.append(0, np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1)
+        joined = pa.ListArray.from_arrays(pa.array(np.append(offsets[first], offsets[-1])), marked)
+        yield pa.RecordBatch.from_arrays([lang.take(pa.array(first)), source.take(pa.array(first)), joined],
+                                         ["lang", "source", "terms"])
+
+
 def source_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, DataFrame]:
     """Summed count vectors and the terms behind their places.
 
@@ -36,26 +91,28 @@ def source_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame,
     holds; the second has ``lang``, ``place`` and ``term``.
     """
     spark = docs.sparkSession
-    bags = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
-                       F.split(ascii_lower(F.coalesce("text", F.lit(""))), NO_TERM).alias("terms"))
-    # A term that enough documents of one language hold is held by as many in all, so one
-    # fit has the vocabularies of all languages; documents are counted per language below.
+    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"),
+                        F.coalesce("source", F.lit("")).alias("source"), "text")
+    # Marked with their language, the terms of all languages take one fit, which counts the
+    # documents of each language apart. For that it needs every term of a document once.
+    sets = texts.mapInArrow(_sets, "terms array<string>")
     # The fit refuses an empty vocabulary: these rows add an empty term, which is no term.
     blank = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs,
-                            vocabSize=2**31 - 1).fit(bags.select("terms").union(blank))
+                            vocabSize=2**31 - 1).fit(sets.union(blank))
     names = pa.array(model.vocabulary, pa.string())
-    vocabulary = spark.createDataFrame(
-        pa.table({"place": pa.array(range(len(names)), pa.int32()), "term": names})).where("term <> ''")
+    marked = F.col("marked")
+    terms = stored(spark.createDataFrame(pa.table({"place": pa.array(range(len(names)), pa.int32()), "marked": names}))
+                   .where("marked <> ''").select(F.regexp_extract(marked, f"(?s)^(.*){MARK}", 1).alias("lang"), "place",
+                                                 F.substring_index(marked, MARK, -1).alias("term")), "terms")
+    # Vectors are summed in the end, so a few texts of a source share one from the start.
+    bags = texts.mapInArrow(_bags, "lang string, source string, terms array<string>")
     vector = F.unwrap_udt("vector")
     # Not inline(): Spark would look for empty vectors first and so build every vector twice.
     entries = model.transform(bags).select("lang", "source", F.inline_outer(
         F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
-    sums = stored(entries.where("place is not null").groupBy("lang", "source", "place")
-                  .agg(F.sum(F.col("n").cast("long")).alias("n"), F.count("*").alias("docs")), "source-counts")
-    held = sums.groupBy("lang", "place").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    terms = stored(held.join(vocabulary, "place").select("lang", "place", "term"), "terms")
-    return sums.drop("docs").join(terms.select("lang", "place"), ["lang", "place"], "left_semi"), terms
+    return stored(entries.where("place is not null").groupBy("lang", "source", "place")
+                  .agg(F.sum(F.col("n").cast("long")).alias("n")), "source-counts"), terms
 
 
 def share(n: Column, total: Column, n_terms: Column) -> Column:

@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,16 @@ def test_source_divergence_equals_brute_force(spark, folder, nothing):
     assert rows_of(source_divergence.audited_sources(spark, nothing)) == []
 
 
+def test_texts_of_one_source_share_a_vector():
+    texts = ["Ab cÉ-d", None, "x", "e1É", "AB", "", "ab"]
+    batch = pa.record_batch({"lang": ["en", "en", "de", "en", "en\nx", "fr", "en"],
+                             "source": ["a", "a", "a", "b", "a", "a", "a"], "text": texts})
+    found = [tuple(row.values()) for bags in source_divergence._bags([batch]) for row in bags.to_pylist()]
+    assert [(lang, source, sorted(terms)) for lang, source, terms in found] == [
+        ("de", "a", ["de\nx"]), ("en", "a", ["en\nab", "en\nab", "en\ncÉ", "en\nd"]), ("en", "b", ["en\ne", "en\nÉ"]),
+        ("en\nx", "a", ["en\nx\nab"]), ("fr", "a", [])]
+
+
 def test_terms_beyond_one_block_are_summed(spark, folder, monkeypatch):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     monkeypatch.setattr(source_divergence, "BLOCK", 7)
