@@ -225,6 +225,15 @@ def test_passages_around_a_line_of_many_texts_are_all_found(spark, tmp_path):
     assert {(r["doc_id"], r["shared_with"]) for r in found} == {(i, i ^ 1) for i in range(40)}
 
 
+def test_texts_that_lack_the_same_pairs_are_grouped_once(spark):
+    rows = [(1, 5, True, 0, 9, [7, 8, 9, 7]), (2, 5, False, 0, 9, [9, 8, 7]), (3, 5, False, 0, 9, [9, 4]), (4, 5, False, 0, 9, [4])]
+    members = spark.createDataFrame(rows, "key long, at int, open boolean, other long, other_at int, lacking array<int>")
+    groups = passages._groups(members).collect()
+    # Pairs 7 and 8 have the same texts, pair 9 one more; no text with pair 4 lacks a partner.
+    assert sorted(r["key"] for r in groups) == [1, 1, 2, 2, 3]
+    assert len({r["group"] for r in groups}) == 2
+
+
 def test_documents_keep_their_checksums_when_sharded(docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     want = sorted(zlib.crc32((r["text"] or "").encode()) for r in docs.collect())
